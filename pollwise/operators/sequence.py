@@ -1,0 +1,27 @@
+"""Numbering rows inside large groups without sorting a whole group in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def number_within(df: DataFrame, keys: list[str], major: str, minor: str, name: str) -> DataFrame:
+    """Add ``name``: consecutive numbers from 1 within ``keys``, ordered by
+    ``(major, minor)``; ``minor`` must be unique within ``(keys, major)``.
+
+    A single ``row_number`` over ``keys`` would sort a whole group in one
+    task.  Instead rows are ranked within ``(keys, major)`` and shifted by
+    the running total of the per-``major`` counts, so only one small row per
+    ``(keys, major)`` meets the per-group window.
+    """
+    counts = df.groupBy(*keys, major).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(major).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, major, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    inner = Window.partitionBy(*keys, major).orderBy(minor)
+    return (
+        df.withColumn("_r", F.row_number().over(inner))
+        .join(offsets, [*keys, major])
+        .withColumn(name, (F.col("_base") + F.col("_r")).cast("bigint"))
+        .drop("_base", "_r")
+    )

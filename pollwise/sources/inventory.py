@@ -88,3 +88,13 @@ def list_trees(roots: DataFrame, base: str, max_depth: int = 1000) -> DataFrame:
 def file_inventory(spark, base: str, root: str) -> DataFrame:
     """Inventory of the single tree ``<base>/<root>``."""
     return list_trees(spark.createDataFrame([(root,)], "root STRING"), base)
+
+
+def inventory_roots(roots: DataFrame, base: str, store_root: str) -> DataFrame:
+    """List every root of ``roots`` under ``base`` into one inventory and
+    publish it as ``asset_master.inventory`` (files under ``store_root``).
+    Missing roots add no rows; the listing order does not matter."""
+    from pollwise.sources import lakehouse
+
+    listed = list_trees(roots, base)
+    return lakehouse.publish(roots.sparkSession, listed, lakehouse.ASSETS, "inventory", store_root)

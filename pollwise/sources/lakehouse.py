@@ -56,24 +56,41 @@ def create_layers(spark: SparkSession, location: str | None = None, layers: list
             spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:n)", args={"n": name})
 
 
-def write_layer(df: DataFrame, layer: str, table: str) -> str:
-    """Overwrite ``layer.table`` with ``df`` (Parquet) and return its name."""
+def write_layer(df: DataFrame, layer: str, table: str, path: str) -> str:
+    """Overwrite ``layer.table`` with ``df`` as Parquet files at ``path`` and
+    return its name.  Overwriting with the same rows leaves the table unchanged."""
     name = f"{layer}.{table}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
     return name
 
 
-def layer_table_counts(spark: SparkSession, layers: list[str] = LAYERS) -> DataFrame:
-    """Per layer, its number of tables and their total row count.
+def publish(spark: SparkSession, df: DataFrame, layer: str, table: str, root: str) -> DataFrame:
+    """Create the layers if needed, overwrite ``layer.table`` (files under
+    ``root``) with ``df`` and return the table as written."""
+    create_layers(spark)
+    name = write_layer(df, layer, table, f"{root}/{layer}/{table}")
+    return spark.table(name)
 
-    The catalog listing is metadata (a handful of names); each table's count
-    is a distributed Spark job over its files.
+
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else ""
+
+
+def layer_table_counts(spark: SparkSession, root: str, layers: list[str] = LAYERS) -> DataFrame:
+    """Per layer, the number of tables of the lakehouse stored under ``root``
+    and their total row count.
+
+    The session catalog can hold tables of several lakehouses in one layer;
+    a table belongs to this one when its files lie under ``root``.  The
+    listing is metadata (a handful of names); each count is a Spark job.
     """
+    prefix = root.rstrip("/") + "/"
     rows = []
     for layer in layers:
-        tables = [t.name for t in spark.catalog.listTables(layer) if not t.isTemporary]
-        n_rows = sum(spark.table(f"{layer}.{t}").count() for t in tables)
-        rows.append((layer, len(tables), n_rows))
+        names = [f"{layer}.{t.name}" for t in spark.catalog.listTables(layer) if not t.isTemporary]
+        mine = [n for n in names if prefix in table_location(spark, n) + "/"]
+        rows.append((layer, len(mine), sum(spark.table(n).count() for n in mine)))
     return spark.createDataFrame(rows, "layer STRING, n_tables BIGINT, n_rows BIGINT")
 
 

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pollwise import RUN
 from pollwise.functions import bodies
 
-LABEL = (
-    F.when(F.col("body").isNull() | (F.size(F.json_object_keys("body")) == 0), "empty")
-    .when(bodies.has_key("body", "log"), "log")
-    .when(bodies.has_key("body", "status") & (bodies.string_field("body", "status") == "Completed"), "success")
-    .when(bodies.has_key("body", "status"), "failed")
-    .otherwise("other")
-)
+def event_label(body: str = "body") -> F.Column:
+    """The completion handler's reading of one event body."""
+    return (
+        F.when(F.col(body).isNull() | (F.size(F.json_object_keys(body)) == 0), "empty")
+        .when(bodies.has_key(body, "log"), "log")
+        .when(bodies.has_key(body, "status") & (bodies.string_field(body, "status") == "Completed"), "success")
+        .when(bodies.has_key(body, "status"), "failed")
+        .otherwise("other")
+    )
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def label_events(events: DataFrame) -> DataFrame:
     """Add ``label``, ``line`` and ``status`` to each event row."""
     return (
-        events.withColumn("label", LABEL)
+        events.withColumn("label", event_label())
         .withColumn("line", F.when(F.col("label") == "log", bodies.json_text_field("body", "log")))
         .withColumn(
             "status",

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FILE = F.col("size").isNotNull() & ~F.col("is_dir")
-
-
 def files(inventory: DataFrame) -> DataFrame:
     """File rows only (directories and links have no size)."""
-    return inventory.where(FILE)
+    return inventory.where(F.col("size").isNotNull() & ~F.col("is_dir"))
 
 
 def inventory_dir_sizes(inventory: DataFrame) -> DataFrame:

@@ -136,12 +136,14 @@ def first_occurrences(lines: DataFrame) -> DataFrame:
     )
 
 
-OUTCOME = (
-    F.when(F.col("stop_poll_seq").isNull(), "running")
-    .when(F.col("stop_log_error") | F.col("stop_status_error"), "error")
-    .when(F.col("stop_status") == "Completed", "success")
-    .otherwise("failed")
-)
+def outcome_label() -> F.Column:
+    """success, failed, error or running from a run's stop columns."""
+    return (
+        F.when(F.col("stop_poll_seq").isNull(), "running")
+        .when(F.col("stop_log_error") | F.col("stop_status_error"), "error")
+        .when(F.col("stop_status") == "Completed", "success")
+        .otherwise("failed")
+    )
 
 
 class RunPlan:
@@ -225,7 +227,7 @@ class RunPlan:
         errored = F.col("stop_log_error") | F.col("stop_status_error")
         return counted.select(
             *RUN,
-            OUTCOME.alias("outcome"),
+            outcome_label().alias("outcome"),
             F.when(F.col("stop_poll_seq").isNotNull() & ~errored, F.col("stop_status")).alias("terminal_status"),
             "stop_poll_seq",
             "n_polls",

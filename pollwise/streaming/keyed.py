@@ -1,0 +1,142 @@
+"""Keyed incremental recomputation for Structured Streaming.
+
+Many results are per key (a run): a late or out-of-order row can change
+that key's result, so they cannot be folded into a fixed aggregate.  Each
+micro-batch (``foreachBatch``) therefore
+
+1. adds its distinct new rows to a bronze store bucketed by a hash of the
+   key (rows already stored are skipped, so a replayed batch adds nothing);
+2. reads back only the touched keys' rows (the join on ``bucket`` lets
+   dynamic partition pruning skip untouched buckets) and recomputes their
+   result with the batch operator;
+3. writes those rows, plus one marker row per touched key, to a change log
+   partitioned by ``batch_id`` with dynamic overwrite, so a replayed batch
+   replaces its own output.
+
+The current result is, per key, the rows of its latest ``batch_id`` (the
+marker makes a key whose result became empty show no rows).  The
+stream's checkpoint records which files were read, so a restart resumes
+without loss; the stores live in the shared folder next to it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 64
+
+
+def bucket_of(keys: list[str], buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_store(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def store_schema(df: DataFrame | str) -> str:
+    """The stored schema of rows shaped like ``df`` (a DataFrame or DDL)."""
+    ddl = df if isinstance(df, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return ddl + ", bucket int, batch_id bigint"
+
+
+class KeyedStore:
+    """Bronze rows of one stream, bucketed by ``keys`` and unique on ``row_key``."""
+
+    def __init__(self, path: str, keys: list[str], row_key: list[str], buckets: int = BUCKETS):
+        self.path = path
+        self.keys = keys
+        self.row_key = row_key
+        self.buckets = buckets
+
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store the batch's rows not stored by an earlier batch.
+
+        Returns ``(fresh, touched)``: the rows new to the store, and the
+        touched keys with their bucket.  The store is partitioned by bucket
+        and batch, and a batch overwrites only its own partitions, so a
+        replayed batch stores and returns the same rows again.
+        """
+        spark = batch.sparkSession
+        rows = (
+            batch.dropDuplicates(self.row_key)
+            .withColumn("bucket", bucket_of(self.keys, self.buckets))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
+        existing = read_store(spark, self.path, store_schema(batch))
+        fresh = rows
+        if existing is not None:
+            earlier = existing.where(F.col("batch_id") < batch_id).select(*self.row_key, "bucket")
+            fresh = rows.join(earlier, [*self.row_key, "bucket"], "left_anti")
+        (
+            fresh.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(self.path)
+        )
+        return fresh.drop("bucket", "batch_id"), rows.select(*self.keys, "bucket").distinct()
+
+    def rows_of(self, touched: DataFrame, schema: str) -> DataFrame:
+        """All stored rows of the touched keys."""
+        stored = touched.sparkSession.read.schema(schema).parquet(self.path)
+        return stored.join(touched, [*self.keys, "bucket"], "left_semi").drop("bucket", "batch_id")
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Every stored row (one per ``row_key``)."""
+        return spark.read.schema(schema).parquet(self.path).drop("bucket", "batch_id")
+
+
+def write_changes(result: DataFrame, touched: DataFrame, keys: list[str], path: str, batch_id: int) -> None:
+    """Write one batch's recomputed rows and a marker per touched key under
+    ``batch_id``, replacing an earlier attempt of the same batch."""
+    markers = touched.select(*keys).withColumn("_marker", F.lit(True))
+    rows = result.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def latest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the rows written by its latest batch."""
+    last = changes.groupBy(*keys).agg(F.max("batch_id").alias("_last"))
+    return (
+        changes.join(last, keys)
+        .where((F.col("batch_id") == F.col("_last")) & ~F.col("_marker"))
+        .drop("batch_id", "_last", "_marker")
+    )
+
+
+def read_changes(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current result kept in the change log at ``path``."""
+    changes = spark.read.schema(schema + ", _marker boolean, batch_id bigint").parquet(path)
+    return latest(changes, keys)
+
+
+def keyed_recompute(
+    store: KeyedStore,
+    recompute: Callable[[DataFrame], DataFrame],
+    changes_path: str,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that keeps ``changes_path`` current per key."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _, touched = store.add(batch, batch_id)
+        touched = touched.persist()
+        result = recompute(store.rows_of(touched, store_schema(batch)))
+        write_changes(result, touched, store.keys, changes_path, batch_id)
+        touched.unpersist()
+        batch.unpersist()
+
+    return handle

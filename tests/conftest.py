@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers import the library from the repository checkout.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
 
 
 def data_dir(name: str) -> str:
@@ -27,7 +29,6 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.executorEnv.PYTHONPATH", ROOT)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

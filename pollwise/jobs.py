@@ -199,6 +199,19 @@ def sample_runs_by_outcome(spark: SparkSession, folder: str, fraction: float = 0
     return approx.sample_runs_by_outcome(_plan(spark, folder).outcomes(), fraction, seed)
 
 
+def failure_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from pollwise.operators import learned
+
+    plan = _plan(spark, folder)
+    return learned.failure_risk_scores(plan, plan.outcomes())
+
+
+def rare_line_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from pollwise.operators import learned
+
+    return learned.rare_line_anomalies(_plan(spark, folder))
+
+
 # --- submissions -------------------------------------------------------------
 
 

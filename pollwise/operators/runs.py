@@ -18,19 +18,22 @@ How the plan stays cheap at scale:
   exactly when the line occurs in a kept poll, and then it is the same
   position.  Lines are therefore exploded map-side, reduced by a partial
   ``min`` per ``(run, line)`` (which also folds overlapping snapshots and
-  landed copies), and only the reduced rows meet the stop table.
-* Event numbers come from ``number_within``, so one long run is never
-  sorted inside a single task.
+  landed copies), and only the reduced rows meet the stop table.  The
+  position is packed into one long so the reduction is a hash aggregate.
+* The stop table is derived from the de-duplicated facts, so every result
+  shares one facts exchange and one line reduction.
+* Event numbers and per-run line counts come from one window over the run
+  key; the rows are already partitioned by run for it, and a run's distinct
+  lines are bounded by its own log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise import RUN
 from pollwise.functions import bodies
-from pollwise.operators.sequence import number_within
 
 POLL_KEY = [*RUN, "poll_seq"]
 
@@ -72,8 +75,12 @@ def flag_polls(polls: DataFrame) -> DataFrame:
 
 
 def poll_facts(flagged: DataFrame) -> DataFrame:
-    """Distinct polls with narrow columns only (no bodies)."""
-    return flagged.select(*FACT_COLUMNS).dropDuplicates(POLL_KEY)
+    """Distinct polls with narrow columns only (no bodies).
+
+    Landed copies of a poll are exact copies, so their narrow rows are equal
+    and ``distinct`` keeps one; grouping on all columns stays a hash aggregate.
+    """
+    return flagged.select(*FACT_COLUMNS).distinct()
 
 
 def flag_poll_errors(polls: DataFrame) -> DataFrame:
@@ -127,12 +134,28 @@ def explode_log_lines(polls: DataFrame) -> DataFrame:
     return lines.dropDuplicates([*POLL_KEY, "pos"])
 
 
+# Positions are packed as poll_seq * 2^31 + pos (pos is an INT index), which
+# orders exactly like (poll_seq, pos) for poll numbers below 2^32.
+POS_BITS = 31
+MAX_PACKED_POLL_SEQ = 1 << 32
+
+
+def packed_position(poll_seq: str = "poll_seq", pos: str = "pos") -> F.Column:
+    """``(poll_seq, pos)`` as one long in the same order; fails loudly outside its range."""
+    seq = F.col(poll_seq)
+    packed = seq * F.lit(1 << POS_BITS) + F.col(pos).cast("bigint")
+    in_range = (seq >= 0) & (seq < MAX_PACKED_POLL_SEQ)
+    return F.when(in_range, packed).otherwise(F.raise_error(F.lit("poll_seq outside 0 .. 2^32")).cast("bigint"))
+
+
 def first_occurrences(lines: DataFrame) -> DataFrame:
     """Per ``(run, line)``, the smallest ``(poll_seq, pos)``; NULL lines form one group."""
-    return (
-        lines.groupBy(*RUN, "line")
-        .agg(F.min(F.struct("poll_seq", "pos")).alias("f"))
-        .select(*RUN, "line", F.col("f.poll_seq").alias("poll_seq"), F.col("f.pos").cast("int").alias("pos"))
+    first = lines.groupBy(*RUN, "line").agg(F.min(packed_position()).alias("_p"))
+    return first.select(
+        *RUN,
+        "line",
+        F.shiftright(F.col("_p"), POS_BITS).alias("poll_seq"),
+        (F.col("_p") % F.lit(1 << POS_BITS)).cast("int").alias("pos"),
     )
 
 
@@ -156,7 +179,7 @@ class RunPlan:
     def __init__(self, polls: DataFrame):
         self.flagged = flag_polls(polls)
         self.facts = poll_facts(self.flagged)
-        self.stops = stop_polls(self.flagged)
+        self.stops = stop_polls(self.facts)
         # First position of each (run, line) over all usable polls.
         self.first_all = with_stop(first_occurrences(snapshot_lines(self.flagged)), self.stops)
         self.first_seen = self.first_all.where(at_or_before_stop()).select(*RUN, "line", "poll_seq", "pos")
@@ -178,9 +201,16 @@ class RunPlan:
             *POLL_KEY, F.coalesce(F.col("poll_seq") == F.col("stop_poll_seq"), F.lit(False)).alias("is_stop")
         )
 
+    def numbered(self) -> DataFrame:
+        """First-seen lines with ``event_seq`` and the run's ``n_lines``."""
+        by_run = Window.partitionBy(*RUN)
+        return self.first_seen.withColumn(
+            "event_seq", F.row_number().over(by_run.orderBy("poll_seq", "pos")).cast("bigint")
+        ).withColumn("n_lines", F.count(F.lit(1)).over(by_run))
+
     def log_events(self) -> DataFrame:
         """Numbered log events (kind ``log``)."""
-        return number_within(self.first_seen, RUN, "poll_seq", "pos", "event_seq").select(
+        return self.numbered().select(
             *RUN,
             "event_seq",
             "poll_seq",

@@ -249,22 +249,39 @@ def top_noisy_items(plan: RunPlan, limit: int = 10) -> DataFrame:
 def workspace_concurrency(plan: RunPlan) -> DataFrame:
     """Peak number of runs a workspace had in flight at one instant.
 
-    A sweep line: each run contributes +1 at its first and -1 just after its
-    last kept poll time.  Starts sort before ends at the same instant, since
-    both ends of an interval are included.
+    A sweep line: each run contributes +1 at its first and -1 at its last
+    kept poll time.  Starts sort before ends at the same instant, since both
+    ends of an interval are included.  The sweep is split by UTC day: each
+    day's points are summed within the day and shifted by the net count of
+    all earlier days (a window over one row per day), so a busy workspace
+    never sorts all of its points in one task.
     """
     spans = run_starts(plan, kept_only=True).where(F.col("first_polled_at").isNotNull())
-    points = spans.select(
-        "workspace_id",
-        F.explode(
-            F.array(
-                F.struct(F.col("first_polled_at").alias("t"), F.lit(0).alias("k"), F.lit(1).alias("d")),
-                F.struct(F.col("last_polled_at").alias("t"), F.lit(1).alias("k"), F.lit(-1).alias("d")),
-            )
-        ).alias("p"),
-    ).select("workspace_id", "p.*")
-    sweep = Window.partitionBy("workspace_id").orderBy("t", "k").rowsBetween(Window.unboundedPreceding, 0)
-    running = points.withColumn("n", F.sum("d").over(sweep)).where("k = 0")
+    points = (
+        spans.select(
+            "workspace_id",
+            F.explode(
+                F.array(
+                    F.struct(F.col("first_polled_at").alias("t"), F.lit(0).alias("k"), F.lit(1).alias("d")),
+                    F.struct(F.col("last_polled_at").alias("t"), F.lit(1).alias("k"), F.lit(-1).alias("d")),
+                )
+            ).alias("p"),
+        )
+        .select("workspace_id", "p.*")
+        .groupBy("workspace_id", "t", "k")
+        .agg(F.sum("d").alias("d"))
+        .withColumn("day", utc_day("t"))
+    )
+    daily = points.groupBy("workspace_id", "day").agg(F.sum("d").alias("_net"))
+    earlier = Window.partitionBy("workspace_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = daily.select("workspace_id", "day", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_base"))
+    within = Window.partitionBy("workspace_id", "day").orderBy("t", "k").rowsBetween(Window.unboundedPreceding, 0)
+    running = (
+        points.withColumn("_in_day", F.sum("d").over(within))
+        .join(offsets, ["workspace_id", "day"])
+        .withColumn("n", F.col("_base") + F.col("_in_day"))
+        .where("k = 0")
+    )
     return running.groupBy("workspace_id").agg(
         F.max("n").cast("bigint").alias("peak_runs"),
         F.min_by("t", F.struct(-F.col("n"), F.col("t"))).alias("peak_at"),
@@ -279,10 +296,20 @@ def item_failure_streaks(plan: RunPlan, outcomes: DataFrame) -> DataFrame:
         .join(starts, RUN)
         .select(*RUN, F.col("first_polled_at").alias("start"), F.col("outcome").isin("failed", "error").alias("failing"))
     )
-    order = Window.partitionBy(*ITEM).orderBy("start", "run_id")
-    # Each success opens a new block; failing runs after it belong to that block.
-    blocks = finished.withColumn(
-        "_block", F.sum((~F.col("failing")).cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    # Each success opens a new block; failing runs after it belong to that
+    # block.  A run's block is the number of successes up to it, counted per
+    # UTC day and shifted by the successes of earlier days, so a busy item
+    # never sorts all of its runs in one task.
+    ok = (~F.col("failing")).cast("int")
+    dated = finished.withColumn("_day", utc_day("start"))
+    daily = dated.groupBy(*ITEM, "_day").agg(F.sum(ok).alias("_ok"))
+    earlier = Window.partitionBy(*ITEM).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = daily.select(*ITEM, "_day", F.coalesce(F.sum("_ok").over(earlier), F.lit(0)).alias("_base"))
+    within = Window.partitionBy(*ITEM, "_day").orderBy("start", "run_id").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = (
+        dated.withColumn("_in_day", F.sum(ok).over(within))
+        .join(offsets, [*ITEM, "_day"])
+        .withColumn("_block", F.col("_base") + F.col("_in_day"))
     )
     per_block = blocks.groupBy(*ITEM, "_block").agg(F.count_if("failing").alias("_fails"))
     longest = per_block.groupBy(*ITEM).agg(

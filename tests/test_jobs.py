@@ -130,3 +130,46 @@ def test_sample_runs_by_outcome(spark):
         n = sum(1 for o in outcomes.values() if o == outcome)
         k = sum(1 for r in sample if r["outcome"] == outcome)
         assert abs(k - f * n) <= 3 * math.sqrt(n * f * (1 - f)) + 1
+
+
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_workspace_concurrency_brute_force(spark, folder):
+    path = data_dir(folder)
+    got = sorted(tuple(r) for r in jobs.workspace_concurrency(spark, path).collect())
+    spans = run_reports.run_starts(RunPlan(read_table(spark, path, "polls")), kept_only=True)
+    spans = spans.where("first_polled_at IS NOT NULL").collect()
+    want = []
+    for ws in {r["workspace_id"] for r in spans}:
+        intervals = [(r["first_polled_at"], r["last_polled_at"]) for r in spans if r["workspace_id"] == ws]
+        best = (0, None)
+        for start, _ in sorted(intervals):
+            n = sum(1 for a, b in intervals if a <= start <= b)
+            if n > best[0]:
+                best = (n, start)
+        want.append((ws, *best))
+    assert got == sorted(want)
+
+
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_item_failure_streaks_brute_force(spark, folder):
+    path = data_dir(folder)
+    got = sorted(tuple(r) for r in jobs.item_failure_streaks(spark, path).collect())
+    plan = RunPlan(read_table(spark, path, "polls"))
+    outcome = {tuple(r[c] for c in RUN): r["outcome"] for r in plan.outcomes().collect()}
+    items = {}
+    for r in run_reports.run_starts(plan).where("first_polled_at IS NOT NULL").collect():
+        key = tuple(r[c] for c in RUN)
+        if outcome[key] != "running":
+            items.setdefault(key[:2], []).append((r["first_polled_at"], key[2], outcome[key] in ("failed", "error")))
+    want = []
+    for item, runs_ in items.items():
+        current = longest = 0
+        last_success = None
+        for start, _, failing in sorted(runs_):
+            if failing:
+                current += 1
+                longest = max(longest, current)
+            else:
+                current, last_success = 0, start
+        want.append((*item, len(runs_), current, longest, last_success))
+    assert got == sorted(want)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pollwise import ITEM, RUN
 from pollwise.functions import bodies
-from pollwise.functions.times import seconds_between
+from pollwise.functions.times import seconds_between, utc_day
 from pollwise.operators.run_reports import outcome_counts
 from pollwise.operators.runs import RunPlan
 
@@ -106,8 +106,11 @@ def resubmit_after_failure(validated: DataFrame, outcomes: DataFrame) -> DataFra
     """For each followed run that failed, the next accepted submission of its item.
 
     Within an item, submissions are ordered by ``(submitted_at,
-    submission_id)``; the next submission strictly later in time is found
-    with a descending running minimum, so no pairs are formed.
+    submission_id)``.  The next submission strictly later in time is found
+    per UTC day: a descending running minimum within the day, else the first
+    submission of the nearest later day (a window over one row per day), so
+    no pairs are formed and a busy item never sorts all its submissions in
+    one task.
     """
     accepted = accepted_submissions(validated).select("submission_id", *RUN, "submitted_at")
     bad = outcomes.where(F.col("outcome").isin("failed", "error")).select(*RUN, "outcome")
@@ -117,16 +120,22 @@ def resubmit_after_failure(validated: DataFrame, outcomes: DataFrame) -> DataFra
         .agg(F.min("submitted_at").alias("submitted_at"))
     )
     # For every distinct submission time of an item, the earliest accepted
-    # submission strictly after it.
+    # submission at that time.
     at_time = accepted.groupBy(*ITEM, "submitted_at").agg(
         F.min(F.struct("submission_id", "run_id")).alias("first_at")
-    )
-    later = Window.partitionBy(*ITEM).orderBy(F.col("submitted_at").desc()).rowsBetween(
+    ).withColumn("_day", utc_day("submitted_at"))
+    entry = F.struct(F.col("submitted_at").alias("t"), F.col("first_at").alias("s"))
+    later_in_day = Window.partitionBy(*ITEM, "_day").orderBy(F.col("submitted_at").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    nxt = at_time.withColumn(
-        "next", F.min(F.struct(F.col("submitted_at").alias("t"), F.col("first_at").alias("s"))).over(later)
-    ).select(*ITEM, "submitted_at", "next")
+    days = at_time.groupBy(*ITEM, "_day").agg(F.min(entry).alias("_first"))
+    later_day = Window.partitionBy(*ITEM).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    day_next = days.select(*ITEM, "_day", F.min("_first").over(later_day).alias("_next_day"))
+    nxt = (
+        at_time.withColumn("_in_day", F.min(entry).over(later_in_day))
+        .join(day_next, [*ITEM, "_day"])
+        .select(*ITEM, "submitted_at", F.coalesce("_in_day", "_next_day").alias("next"))
+    )
     return failing.join(nxt, [*ITEM, "submitted_at"], "left").select(
         *RUN,
         "outcome",

@@ -173,3 +173,29 @@ def test_item_failure_streaks_brute_force(spark, folder):
                 current, last_success = 0, start
         want.append((*item, len(runs_), current, longest, last_success))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_resubmit_after_failure_brute_force(spark, folder):
+    path = data_dir(folder)
+    got = sorted(tuple(r) for r in jobs.resubmit_after_failure(spark, path).collect())
+    accepted = [r for r in jobs.validate_submissions(spark, path).collect() if r["accepted"]]
+    want = []
+    for r in jobs.run_outcomes(spark, path).collect():
+        key = tuple(r[c] for c in RUN)
+        if r["outcome"] not in ("failed", "error"):
+            continue
+        mine = [s for s in accepted if tuple(s[c] for c in RUN) == key]
+        if not mine:
+            continue
+        t = min(s["submitted_at"] for s in mine)
+        later = sorted(
+            (s["submitted_at"], s["submission_id"], s["run_id"])
+            for s in accepted
+            if (s["workspace_id"], s["item_id"]) == key[:2] and s["submitted_at"] > t
+        )
+        nxt = later[0] if later else None
+        want.append(
+            (*key, r["outcome"], t, nxt and nxt[2], nxt and nxt[0], (nxt[0] - t).total_seconds() if nxt else None)
+        )
+    assert got == sorted(want)

@@ -62,7 +62,8 @@ class KeyedStore:
         Returns ``(fresh, touched)``: the rows new to the store, and the
         touched keys with their bucket.  The store is partitioned by bucket
         and batch, and a batch overwrites only its own partitions, so a
-        replayed batch stores and returns the same rows again.
+        replayed batch stores and returns the same rows again.  Rows are
+        clustered by bucket first, so a batch writes one file per bucket.
         """
         spark = batch.sparkSession
         rows = (
@@ -76,7 +77,8 @@ class KeyedStore:
             earlier = existing.where(F.col("batch_id") < batch_id).select(*self.row_key, "bucket")
             fresh = rows.join(earlier, [*self.row_key, "bucket"], "left_anti")
         (
-            fresh.write.mode("overwrite")
+            fresh.repartition("bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "batch_id")
             .parquet(self.path)
@@ -134,9 +136,10 @@ def keyed_recompute(
         batch = batch.persist()
         _, touched = store.add(batch, batch_id)
         touched = touched.persist()
-        result = recompute(store.rows_of(touched, store_schema(batch)))
-        write_changes(result, touched, store.keys, changes_path, batch_id)
-        touched.unpersist()
-        batch.unpersist()
+        # The touched keys' rows feed several branches of the recomputation.
+        rows = store.rows_of(touched, store_schema(batch)).persist()
+        write_changes(recompute(rows), touched, store.keys, changes_path, batch_id)
+        for df in (rows, touched, batch):
+            df.unpersist()
 
     return handle

@@ -13,6 +13,9 @@ restart, and late polls are never dropped.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +26,7 @@ from pollwise.operators import followers, run_reports, runs, sessions
 from pollwise.operators.runs import POLL_KEY, RunPlan
 from pollwise.plans.landing import usable
 from pollwise.sources import lakehouse
-from pollwise.streaming.keyed import KeyedStore, keyed_recompute, read_changes, store_schema, write_changes
+from pollwise.streaming.keyed import KeyedStore, bucket_of, keyed_recompute, read_appended, read_changes, store_schema, write_changes
 
 DEFAULT_INTERVAL = "10 seconds"
 # A missing poll number is taken as lost once the poll that follows it has
@@ -100,7 +103,7 @@ def publish_polls_bronze(spark: SparkSession, root: str) -> DataFrame:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=polls_store(root).path, source="parquet")
     spark.catalog.recoverPartitions(name)
-    return spark.table(name).drop("bucket", "batch_id")
+    return spark.table(name).drop("bucket", "batch_id").dropDuplicates(POLL_KEY)
 
 
 # --- follower events -------------------------------------------------------------
@@ -132,8 +135,7 @@ CLASSIFIED = "event_id bigint, workspace_id string, item_id string, run_id strin
 
 
 def read_event_classes(spark: SparkSession, root: str) -> DataFrame:
-    out = spark.read.schema(CLASSIFIED + ", _marker boolean, batch_id bigint").parquet(f"{root}/event_classes")
-    return out.where(~F.col("_marker")).drop("_marker", "batch_id")
+    return read_appended(spark, f"{root}/event_classes", CLASSIFIED).drop("batch_id").distinct()
 
 
 HANDLED = "workspace_id string, item_id string, run_id string, outcome string, decided_event_id bigint, n_log_events bigint, n_lines bigint"
@@ -255,10 +257,9 @@ def stream_poll_error_counts(spark, source, root, available_now=False, interval=
 
 
 def read_poll_error_counts(spark: SparkSession, root: str) -> DataFrame:
-    parts = spark.read.schema(HOURLY + ", _marker boolean, batch_id bigint").parquet(f"{root}/hourly_counts")
+    parts = read_appended(spark, f"{root}/hourly_counts", HOURLY)
     return (
-        parts.where(~F.col("_marker"))
-        .groupBy("window_start")
+        parts.groupBy("window_start")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["n_polls", "n_log_errors", "n_status_errors"]])
     )
 
@@ -299,6 +300,8 @@ def stream_session_logs(
 # --- run events --------------------------------------------------------------------
 
 EVENTS_OUT = schemas.RUN_EVENTS + ", load string"
+# The event output is partitioned by the run's hash bucket, like the store.
+EVENTS_STORED = EVENTS_OUT + ", bucket int"
 
 
 def settled_polls(polls: DataFrame, gap_wait_seconds: int, final: bool) -> DataFrame:
@@ -328,7 +331,11 @@ def settled_polls(polls: DataFrame, gap_wait_seconds: int, final: bool) -> DataF
 def emit_settled(
     polls: DataFrame, emitted: DataFrame, out: str, load: str, gap_wait_seconds: int, final: bool
 ) -> None:
-    """Append the settled events of ``polls``' runs not emitted yet under ``load``."""
+    """Append the settled events of ``polls``' runs not emitted yet, tagged ``load``.
+
+    ``emitted`` holds the events written by earlier loads.  A load replayed
+    after a failure appends the same rows again; readers keep one of each.
+    """
     events = RunPlan(polls).events()
     settled = settled_polls(polls, gap_wait_seconds, final)
     done = emitted.groupBy(*RUN).agg(F.max("event_seq").alias("_done"))
@@ -339,22 +346,25 @@ def emit_settled(
         .where(F.col("_done").isNull() | (F.col("event_seq") > F.col("_done")))
         .drop("settled_seq", "_done")
     )
-    # Only a run's contiguous next events are written, so a gap in settled
-    # numbers (impossible by construction) could never reorder the output.
     (
         new.withColumn("load", F.lit(load))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load")
+        .withColumn("bucket", bucket_of(RUN))
+        .repartition("bucket")
+        .write.mode("append")
+        .partitionBy("bucket")
         .parquet(out)
     )
 
 
-def _emitted(spark: SparkSession, out: str, except_load: str) -> DataFrame:
+def _emitted(spark: SparkSession, out: str, except_load: str, touched: DataFrame | None = None) -> DataFrame:
+    """Events written by loads other than ``except_load`` (of the touched runs only)."""
     try:
-        return spark.read.schema(EVENTS_OUT).parquet(out).where(F.col("load") != except_load)
-    except Exception:
+        events = spark.read.schema(EVENTS_STORED).parquet(out)
+    except AnalysisException:
         return spark.createDataFrame([], EVENTS_OUT)
+    if touched is not None:
+        events = events.join(touched, [*RUN, "bucket"], "left_semi")
+    return events.where(F.col("load") != except_load).drop("bucket")
 
 
 def stream_run_events(
@@ -381,7 +391,7 @@ def stream_run_events(
         touched = touched.persist()
         polls = store.rows_of(touched, store_schema(batch)).persist()
         load = f"b{batch_id:012d}"
-        emitted = _emitted(spark, out, load).join(touched.select(*RUN), RUN, "left_semi")
+        emitted = _emitted(spark, out, load, touched)
         emit_settled(polls, emitted, out, load, gap_wait_seconds, final=False)
         for df in (polls, touched, batch):
             df.unpersist()
@@ -393,11 +403,13 @@ def stream_run_events(
 def finish_run_events(spark: SparkSession, root: str) -> None:
     """Declare the input complete: emit every event still held back by a gap."""
     polls = read_polls_bronze(spark, root)
-    emit_settled(polls, _emitted(spark, f"{root}/run_events", "final"), f"{root}/run_events", "final", 0, True)
+    load = f"final-{uuid.uuid4().hex}"
+    emit_settled(polls, _emitted(spark, f"{root}/run_events", load), f"{root}/run_events", load, 0, True)
 
 
 def read_run_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(EVENTS_OUT).parquet(f"{root}/run_events").drop("load")
+    """Every event written so far, each once."""
+    return spark.read.schema(EVENTS_STORED).parquet(f"{root}/run_events").drop("load", "bucket").distinct()
 
 
 def read_new_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -4,19 +4,21 @@ Many results are per key (a run): a late or out-of-order row can change
 that key's result, so they cannot be folded into a fixed aggregate.  Each
 micro-batch (``foreachBatch``) therefore
 
-1. adds its distinct new rows to a bronze store bucketed by a hash of the
-   key (rows already stored are skipped, so a replayed batch adds nothing);
+1. appends its distinct new rows to a bronze store partitioned by a hash
+   bucket of the key (rows stored by an earlier batch are skipped);
 2. reads back only the touched keys' rows (the join on ``bucket`` lets
    dynamic partition pruning skip untouched buckets) and recomputes their
    result with the batch operator;
-3. writes those rows, plus one marker row per touched key, to a change log
-   partitioned by ``batch_id`` with dynamic overwrite, so a replayed batch
-   replaces its own output.
+3. appends those rows, plus one marker row per touched key, to a change log,
+   tagged with ``batch_id``.
 
 The current result is, per key, the rows of its latest ``batch_id`` (the
-marker makes a key whose result became empty show no rows).  The
-stream's checkpoint records which files were read, so a restart resumes
-without loss; the stores live in the shared folder next to it.
+marker makes a key whose result became empty show no rows).  The number of
+folders is fixed by the bucket count, so listing does not grow with the
+number of batches.  A batch replayed after a failure appends the same rows
+again under the same ``batch_id``; every reader treats such exact copies as
+one row.  The stream's checkpoint records which files were read, so a
+restart resumes without loss; the stores live in the shared folder next to it.
 """
 
 from __future__ import annotations
@@ -60,9 +62,8 @@ class KeyedStore:
         """Store the batch's rows not stored by an earlier batch.
 
         Returns ``(fresh, touched)``: the rows new to the store, and the
-        touched keys with their bucket.  The store is partitioned by bucket
-        and batch, and a batch overwrites only its own partitions, so a
-        replayed batch stores and returns the same rows again.  Rows are
+        touched keys with their bucket.  Only rows of earlier batches count
+        as stored, so a replayed batch returns the same rows again.  Rows are
         clustered by bucket first, so a batch writes one file per bucket.
         """
         spark = batch.sparkSession
@@ -76,37 +77,31 @@ class KeyedStore:
         if existing is not None:
             earlier = existing.where(F.col("batch_id") < batch_id).select(*self.row_key, "bucket")
             fresh = rows.join(earlier, [*self.row_key, "bucket"], "left_anti")
-        (
-            fresh.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id")
-            .parquet(self.path)
-        )
+        fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.path)
         return fresh.drop("bucket", "batch_id"), rows.select(*self.keys, "bucket").distinct()
 
     def rows_of(self, touched: DataFrame, schema: str) -> DataFrame:
-        """All stored rows of the touched keys."""
+        """All stored rows of the touched keys (a replayed batch may have left
+        exact copies, which the operators count once)."""
         stored = touched.sparkSession.read.schema(schema).parquet(self.path)
         return stored.join(touched, [*self.keys, "bucket"], "left_semi").drop("bucket", "batch_id")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Every stored row (one per ``row_key``)."""
-        return spark.read.schema(schema).parquet(self.path).drop("bucket", "batch_id")
+        """Every stored row, one per ``row_key``."""
+        return spark.read.schema(schema).parquet(self.path).drop("bucket", "batch_id").dropDuplicates(self.row_key)
 
 
 def write_changes(result: DataFrame, touched: DataFrame, keys: list[str], path: str, batch_id: int) -> None:
-    """Write one batch's recomputed rows and a marker per touched key under
-    ``batch_id``, replacing an earlier attempt of the same batch."""
+    """Append one batch's recomputed rows and a marker per touched key under ``batch_id``."""
     markers = touched.select(*keys).withColumn("_marker", F.lit(True))
     rows = result.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-    (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows appended by ``write_changes`` without keys, exact copies once, with ``batch_id``."""
+    rows = spark.read.schema(schema + ", _marker boolean, batch_id bigint").parquet(path)
+    return rows.where(~F.col("_marker")).drop("_marker").distinct()
 
 
 def latest(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,6 +111,7 @@ def latest(changes: DataFrame, keys: list[str]) -> DataFrame:
         changes.join(last, keys)
         .where((F.col("batch_id") == F.col("_last")) & ~F.col("_marker"))
         .drop("batch_id", "_last", "_marker")
+        .distinct()
     )
 
 

@@ -1,0 +1,26 @@
+"""A micro-batch replayed after a failure leaves the kept results unchanged."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from compare import diff
+from conftest import data_dir
+from pollwise import RUN, schemas
+from pollwise.operators import runs
+from pollwise.operators.runs import POLL_KEY
+from pollwise.sources.tables import read_table
+from pollwise.streaming.keyed import KeyedStore, keyed_recompute, read_changes
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    polls = read_table(spark, data_dir("sf0.01"), "polls")
+    part = F.pmod(F.xxhash64("request_id"), F.lit(3))
+    store = KeyedStore(str(tmp_path / "store"), RUN, POLL_KEY)
+    handle = keyed_recompute(store, runs.run_outcomes, str(tmp_path / "changes"))
+    for batch_id, p in [(0, 0), (1, 1), (1, 1), (2, 2), (2, 2)]:
+        handle(polls.where(part == p), batch_id)
+    got = read_changes(spark, str(tmp_path / "changes"), schemas.RUN_OUTCOMES, RUN).collect()
+    assert diff(got, runs.run_outcomes(polls).collect()) == ""
+    stored = store.read(spark, "workspace_id string, item_id string, run_id string, poll_seq bigint, bucket int, batch_id bigint")
+    assert stored.count() == polls.select(*POLL_KEY).distinct().count()

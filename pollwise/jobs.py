@@ -10,9 +10,8 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pollwise import RUN
+from pollwise import schemas
 from pollwise.operators import approx, followers, inventory, run_reports, runs, sessions, submissions
 from pollwise.operators.runs import RunPlan
 from pollwise.sources import lakehouse
@@ -137,6 +136,10 @@ def stuck_runs(spark: SparkSession, folder: str, idle_seconds: int = 3600) -> Da
     return run_reports.stuck_runs(plan, plan.outcomes(), idle_seconds)
 
 
+def run_poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return run_reports.run_poll_gaps(_plan(spark, folder))
+
+
 def frequent_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return run_reports.frequent_log_lines(_plan(spark, folder))
 
@@ -338,13 +341,7 @@ def save_session_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Save the tagged INFO-and-above records per session, then read them back."""
     root = lakehouse.storage_root(spark, "save_session_logs", folder)
     lakehouse.save_session_logs(_saved_records(spark, folder), root)
-    return lakehouse.read_session_logs(spark, root, sessions_schema())
-
-
-def sessions_schema() -> str:
-    from pollwise import schemas
-
-    return schemas.TAGGED_LOGS
+    return lakehouse.read_session_logs(spark, root, schemas.TAGGED_LOGS)
 
 
 def lakehouse_setup_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,4 +383,3 @@ def inventory_reports(inv: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "F", "RUN"}]

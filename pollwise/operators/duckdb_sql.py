@@ -204,6 +204,16 @@ STUCK_RUNS_SQL = _with(
         OR max(g.polled_at) <= (SELECT max(polled_at) FROM polls) - INTERVAL 1 HOUR"""
 )
 
+RUN_POLL_GAPS_SQL = _with(
+    """SELECT x.workspace_id, x.item_id, x.run_id, x.prev + 1 AS first_missing, x.poll_seq - 1 AS last_missing,
+       x.poll_seq - x.prev - 1 AS n_missing, coalesce(x.poll_seq - 1 < s.stop_seq, false) AS before_stop
+    FROM (SELECT workspace_id, item_id, run_id, poll_seq,
+            coalesce(lag(poll_seq) OVER (PARTITION BY workspace_id, item_id, run_id ORDER BY poll_seq), 0) AS prev
+          FROM g) x
+    LEFT JOIN stop s USING (workspace_id, item_id, run_id)
+    WHERE x.poll_seq - x.prev > 1"""
+)
+
 # Submissions
 
 VALIDATED_CTE = """
@@ -432,6 +442,7 @@ QUERIES = {
     "search_run_lines": SEARCH_RUN_LINES_SQL,
     "failed_run_tails": FAILED_RUN_TAILS_SQL,
     "stuck_runs": STUCK_RUNS_SQL,
+    "run_poll_gaps": RUN_POLL_GAPS_SQL,
     "validate_submissions": VALIDATE_SUBMISSIONS_SQL,
     "submission_endpoints": SUBMISSION_ENDPOINTS_SQL,
     "run_ledger": RUN_LEDGER_SQL,

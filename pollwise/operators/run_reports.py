@@ -402,3 +402,27 @@ def search_run_lines(events: DataFrame, needle: str) -> DataFrame:
         F.min("event_seq").alias("first_event_seq"),
         F.min_by("line", "event_seq").alias("first_line"),
     )
+
+
+def run_poll_gaps(plan: RunPlan) -> DataFrame:
+    """Per run, each stretch of poll numbers that never landed.
+
+    Poll numbers count from 1, so a run whose first landed poll is above 1
+    starts with a gap.  ``before_stop`` tells whether the stretch lies
+    before the run's stop poll (so its lines could have changed the events).
+    """
+    by_seq = Window.partitionBy(*RUN).orderBy("poll_seq")
+    prev = F.coalesce(F.lag("poll_seq").over(by_seq), F.lit(0))
+    gaps = (
+        plan.facts.select(*POLL_KEY)
+        .withColumn("first_missing", prev + 1)
+        .withColumn("last_missing", F.col("poll_seq") - 1)
+        .where(F.col("last_missing") >= F.col("first_missing"))
+    )
+    return gaps.join(plan.stops.select(*RUN, "stop_poll_seq"), RUN, "left").select(
+        *RUN,
+        F.col("first_missing").cast("bigint"),
+        F.col("last_missing").cast("bigint"),
+        (F.col("last_missing") - F.col("first_missing") + 1).cast("bigint").alias("n_missing"),
+        F.coalesce(F.col("last_missing") < F.col("stop_poll_seq"), F.lit(False)).alias("before_stop"),
+    )

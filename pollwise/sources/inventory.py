@@ -29,31 +29,49 @@ _PASS_SCHEMA = INVENTORY_SCHEMA + ", root_dir STRING"
 _COLUMNS = [c.split(" ")[0] for c in _PASS_SCHEMA.split(", ")]
 
 
+# Entries are handed back to Spark in chunks, so a directory with millions
+# of entries streams through a task instead of being held in memory.
+CHUNK_ROWS = 10_000
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=_COLUMNS)
+    frame["size"] = frame["size"].astype("Int64")
+    frame["depth"] = frame["depth"].astype("int32")
+    return frame
+
+
+def _entries(root: str, root_dir: str, path: str, depth: int) -> Iterator[tuple]:
+    """The listed children of one directory; an unreadable one gives none."""
+    folder = os.path.join(root_dir, path) if path else root_dir
+    try:
+        it = os.scandir(folder)
+    except OSError:
+        return
+    with it:
+        for e in it:
+            if e.name.startswith("."):
+                continue
+            child = f"{path}/{e.name}" if path else e.name
+            try:
+                link = e.is_symlink()
+                is_dir = (not link) and e.is_dir(follow_symlinks=False)
+                size = None if (link or is_dir) else e.stat(follow_symlinks=False).st_size
+            except OSError:
+                continue
+            yield (root, child, path, e.name, is_dir, size, depth + 1, root_dir)
+
+
 def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for dirs in batches:
         out = []
         for root, root_dir, path, depth in zip(dirs["root"], dirs["root_dir"], dirs["path"], dirs["depth"]):
-            folder = os.path.join(root_dir, path) if path else root_dir
-            try:
-                with os.scandir(folder) as it:
-                    entries = list(it)
-            except OSError:
-                continue
-            for e in entries:
-                if e.name.startswith("."):
-                    continue
-                child = f"{path}/{e.name}" if path else e.name
-                try:
-                    link = e.is_symlink()
-                    is_dir = (not link) and e.is_dir(follow_symlinks=False)
-                    size = None if (link or is_dir) else e.stat(follow_symlinks=False).st_size
-                except OSError:
-                    continue
-                out.append((root, child, path, e.name, is_dir, size, int(depth) + 1, root_dir))
-        frame = pd.DataFrame(out, columns=_COLUMNS)
-        frame["size"] = frame["size"].astype("Int64")
-        frame["depth"] = frame["depth"].astype("int32")
-        yield frame
+            for entry in _entries(root, root_dir, path, int(depth)):
+                out.append(entry)
+                if len(out) >= CHUNK_ROWS:
+                    yield _frame(out)
+                    out = []
+        yield _frame(out)
 
 
 def list_trees(roots: DataFrame, base: str, max_depth: int = 1000) -> DataFrame:

@@ -295,3 +295,21 @@ def unseen_lines(polls: DataFrame, emitted: DataFrame) -> DataFrame:
     """Distinct ``(run, line)`` pairs of any usable snapshot not yet emitted."""
     pairs = snapshot_lines(flag_polls(polls)).select(*RUN, "line").distinct()
     return anti_join_lines(pairs, emitted)
+
+
+def sequence_events(events: DataFrame) -> DataFrame:
+    """Add ``event_seq``: the emission order within each run, by ``poll_seq``
+    then ``pos`` (a status event, with NULL ``pos``, comes last in its poll)."""
+    order = Window.partitionBy(*RUN).orderBy("poll_seq", F.col("pos").asc_nulls_last())
+    return events.withColumn("event_seq", F.row_number().over(order).cast("bigint"))
+
+
+def run_events(polls: DataFrame) -> DataFrame:
+    """Each run's log events merged with its terminal event, numbered in order."""
+    return run_log_events(polls)
+
+
+def extract_status(polls: DataFrame) -> DataFrame:
+    """The polls with ``status``: the string under ``status`` of a usable
+    status body, NULL when absent, not a string or when a fetch failed."""
+    return flag_polls(polls).drop("is_terminal", "stops", "n_values")

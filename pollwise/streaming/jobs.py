@@ -42,6 +42,11 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | No
     return reader.parquet(path)
 
 
+def stream_polls(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Landed poll files under ``path`` as a stream with the declared schema."""
+    return read_stream(spark, path, schemas.POLLS, max_files)
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

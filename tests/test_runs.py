@@ -116,3 +116,20 @@ def test_unseen_lines_matches_null(polls, spark):
     )
     got = {r["line"] for r in runs.unseen_lines(polls, emitted).where("run_id = 'a'").collect()}
     assert got == {"y", "z", "1", "after stop"}
+
+
+def test_sequence_events_and_status(polls):
+    events = runs.run_log_events(polls).drop("event_seq")
+    again = runs.sequence_events(events).where("run_id = 'a'").orderBy("event_seq").collect()
+    assert [r["line"] for r in again][:2] == ["x", "y"] and again[-1]["kind"] == "status"
+    statuses = {(r["run_id"], r["poll_seq"]): r["status"] for r in runs.extract_status(polls).collect()}
+    assert statuses[("c", 1)] == "completed" and statuses[("b", 1)] is None
+
+
+def test_resolve_params(spark):
+    from pollwise.operators import sessions
+
+    rows = [("inv", "setup", None, '{"tenant_id":null,"region":"eu"}')]
+    inv = spark.createDataFrame(rows, schemas.INVOCATIONS)
+    r = sessions.resolve_params(inv, {"tenant_id": "default", "region": "us", "zone": "z1"}).first()
+    assert (r["tenant_id"], r["region"], r["zone"]) == (None, "eu", "z1")

@@ -199,3 +199,15 @@ def test_resubmit_after_failure_brute_force(spark, folder):
             (*key, r["outcome"], t, nxt and nxt[2], nxt and nxt[0], (nxt[0] - t).total_seconds() if nxt else None)
         )
     assert got == sorted(want)
+
+
+def test_read_polls_json_lines_round_trip(spark, tmp_path):
+    from pollwise.sources.tables import read_polls
+
+    polls = read_table(spark, data_dir("odd"), "polls")
+    path = str(tmp_path / "landed_json")
+    # Land the times with microseconds, as the poll service records them.
+    polls.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    back = read_polls(spark, path, "json")
+    assert back.schema == polls.schema
+    assert normalize(back.collect()) == normalize(polls.collect())

@@ -22,9 +22,13 @@ How the plan stays cheap at scale:
   position is packed into one long so the reduction is a hash aggregate.
 * The stop table is derived from the de-duplicated facts, so every result
   shares one facts exchange and one line reduction.
-* Event numbers and per-run line counts come from one window over the run
-  key; the rows are already partitioned by run for it, and a run's distinct
-  lines are bounded by its own log.
+* Kept lines meet the kept polls on ``(run, poll_seq)``, so the line rows
+  are spread over a run's polls rather than gathered per run: one busy run
+  never lands in a single task.  Event numbers are a row number within each
+  poll (bounded by one snapshot) plus the poll's offset, the running count of
+  new lines in earlier polls.  Offsets come from small per-poll counts, summed
+  per block of poll numbers and then over a run's blocks, so no window sorts
+  all polls or lines of a run either.
 """
 
 from __future__ import annotations
@@ -139,6 +143,9 @@ def explode_log_lines(polls: DataFrame) -> DataFrame:
 POS_BITS = 31
 MAX_PACKED_POLL_SEQ = 1 << 32
 
+# Event offsets are summed per block of 2^12 consecutive poll numbers first.
+SEQ_BLOCK_BITS = 12
+
 
 def packed_position(poll_seq: str = "poll_seq", pos: str = "pos") -> F.Column:
     """``(poll_seq, pos)`` as one long in the same order; fails loudly outside its range."""
@@ -181,8 +188,9 @@ class RunPlan:
         self.facts = poll_facts(self.flagged)
         self.stops = stop_polls(self.facts)
         # First position of each (run, line) over all usable polls.
-        self.first_all = with_stop(first_occurrences(snapshot_lines(self.flagged)), self.stops)
-        self.first_seen = self.first_all.where(at_or_before_stop()).select(*RUN, "line", "poll_seq", "pos")
+        first = first_occurrences(snapshot_lines(self.flagged))
+        self.first_all = with_stop(first, self.stops)
+        self.first_seen = first.join(self.kept_polls(), POLL_KEY).select(*RUN, "line", "poll_seq", "pos")
 
     def facts_with_stop(self) -> DataFrame:
         return with_stop(self.facts, self.stops)
@@ -201,12 +209,56 @@ class RunPlan:
             *POLL_KEY, F.coalesce(F.col("poll_seq") == F.col("stop_poll_seq"), F.lit(False)).alias("is_stop")
         )
 
+    def kept_polls(self) -> DataFrame:
+        """Distinct ``(run, poll_seq)`` up to and including each run's stop."""
+        return self.kept_facts().select(*POLL_KEY).distinct()
+
+    def poll_line_counts(self) -> DataFrame:
+        """Per kept poll that brought new lines, how many (``n_new``)."""
+        return self.first_seen.groupBy(*POLL_KEY).agg(F.count(F.lit(1)).alias("n_new"))
+
+    def poll_offsets(self) -> DataFrame:
+        """Per kept poll with new lines: ``offset``, the number of the run's
+        lines first seen in earlier polls, and the run's ``n_lines``."""
+        per_poll = self.poll_line_counts().withColumn("_block", F.shiftright("poll_seq", SEQ_BLOCK_BITS))
+        by_run = Window.partitionBy(*RUN)
+        earlier_blocks = by_run.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = (
+            per_poll.groupBy(*RUN, "_block")
+            .agg(F.sum("n_new").alias("_in_block"))
+            .select(
+                *RUN,
+                "_block",
+                F.coalesce(F.sum("_in_block").over(earlier_blocks), F.lit(0)).alias("_before_block"),
+                F.sum("_in_block").over(by_run).alias("n_lines"),
+            )
+        )
+        earlier_polls = Window.partitionBy(*RUN, "_block").orderBy("poll_seq").rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            per_poll.withColumn("_before_poll", F.coalesce(F.sum("n_new").over(earlier_polls), F.lit(0)))
+            .join(blocks, [*RUN, "_block"])
+            .select(
+                *POLL_KEY,
+                (F.col("_before_block") + F.col("_before_poll")).cast("bigint").alias("offset"),
+                F.col("n_lines").cast("bigint").alias("n_lines"),
+            )
+        )
+
     def numbered(self) -> DataFrame:
         """First-seen lines with ``event_seq`` and the run's ``n_lines``."""
-        by_run = Window.partitionBy(*RUN)
-        return self.first_seen.withColumn(
-            "event_seq", F.row_number().over(by_run.orderBy("poll_seq", "pos")).cast("bigint")
-        ).withColumn("n_lines", F.count(F.lit(1)).over(by_run))
+        in_poll = Window.partitionBy(*POLL_KEY).orderBy("pos", "line")
+        return (
+            self.first_seen.withColumn("_r", F.row_number().over(in_poll))
+            .join(self.poll_offsets(), POLL_KEY)
+            .select(
+                *RUN,
+                "line",
+                "poll_seq",
+                "pos",
+                (F.col("offset") + F.col("_r")).cast("bigint").alias("event_seq"),
+                "n_lines",
+            )
+        )
 
     def log_events(self) -> DataFrame:
         """Numbered log events (kind ``log``)."""
@@ -222,7 +274,7 @@ class RunPlan:
 
     def line_counts(self) -> DataFrame:
         """Per run with lines, the number of its log events."""
-        return self.first_seen.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n_lines"))
+        return self.poll_line_counts().groupBy(*RUN).agg(F.sum("n_new").cast("bigint").alias("n_lines"))
 
     def terminal_events(self) -> DataFrame:
         """One status event per run whose stop poll is error-free (so terminal),

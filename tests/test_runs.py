@@ -133,3 +133,27 @@ def test_resolve_params(spark):
     inv = spark.createDataFrame(rows, schemas.INVOCATIONS)
     r = sessions.resolve_params(inv, {"tenant_id": "default", "region": "us", "zone": "z1"}).first()
     assert (r["tenant_id"], r["region"], r["zone"]) == (None, "eu", "z1")
+
+
+def test_event_numbers_span_poll_blocks(spark):
+    """Numbers run on across polls far apart (several offset blocks) and
+    equal a brute-force numbering by (poll_seq, pos)."""
+    step = (1 << runs.SEQ_BLOCK_BITS) + 7
+    rows = []
+    for k in range(6):
+        seq = k * step
+        rows.append(poll("long", seq, '{"value":["l%d","l%d","shared"]}' % (k, k + 100), '{"status":"InProgress"}'))
+    rows.append(poll("long", 6 * step, '{"value":["last"]}', '{"status":"Completed"}'))
+    rows.append(poll("long", 6 * step + 1, '{"value":["after"]}', '{"status":"Completed"}'))
+    rows.append(poll("short", 3, '{"value":["s"]}', '{"status":"InProgress"}'))
+    got = runs.run_log_events(spark.createDataFrame(rows, schemas.POLLS)).collect()
+    long = sorted((r["event_seq"], r["line"], r["kind"]) for r in got if r["run_id"] == "long")
+    seen, expected = set(), []
+    for seq, _, body in sorted((r[3], r[4], r[8]) for r in rows if r[2] == "long" and r[3] <= 6 * step):
+        for line in body.split("[")[1].rstrip("]}").replace('"', "").split(","):
+            if line not in seen:
+                seen.add(line)
+                expected.append(line)
+    assert [(n, line) for n, line, _ in long[:-1]] == list(enumerate(expected, start=1))
+    assert long[-1] == (len(expected) + 1, None, "status")
+    assert sorted((r["event_seq"], r["line"]) for r in got if r["run_id"] == "short") == [(1, "s")]

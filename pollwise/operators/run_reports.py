@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pollwise import ITEM, RUN
 from pollwise.functions.times import seconds_between, utc_day
+from pollwise.operators import scans
 from pollwise.operators.runs import POLL_KEY, RunPlan
 
 LATE_AFTER_MINUTES = 10
@@ -45,12 +46,9 @@ def poll_quality_report(polls: DataFrame, plan: RunPlan) -> DataFrame:
 
 def late_polls(plan: RunPlan) -> DataFrame:
     """Polls that landed after a later poll of the same run had already landed."""
-    later = Window.partitionBy(*RUN).orderBy(F.col("poll_seq").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    facts = plan.facts.select(*POLL_KEY, "polled_at", "ingested_at")
     return (
-        plan.facts.select(*POLL_KEY, "polled_at", "ingested_at")
-        .withColumn("_later_min", F.min("ingested_at").over(later))
+        scans.later_min(facts, RUN, "poll_seq", "ingested_at", "_later_min")
         .where(F.col("_later_min") < F.col("ingested_at"))
         .select(
             *POLL_KEY,
@@ -171,11 +169,11 @@ def poll_error_rates(plan: RunPlan) -> DataFrame:
 
 def status_timeline(plan: RunPlan) -> DataFrame:
     """Each run's status history as segments of consecutive polls with equal status."""
-    by_seq = Window.partitionBy(*RUN).orderBy("poll_seq")
     reported = plan.facts.where(F.col("status").isNotNull()).select(*POLL_KEY, "status", "polled_at")
-    marked = reported.withColumn(
-        "_new", F.coalesce(F.lag("status").over(by_seq) != F.col("status"), F.lit(True)).cast("int")
-    ).withColumn("segment", F.sum("_new").over(by_seq.rowsBetween(Window.unboundedPreceding, 0)))
+    changes = scans.previous(reported, RUN, "poll_seq", ["status"]).withColumn(
+        "_new", F.coalesce(F.col("prev_status") != F.col("status"), F.lit(True)).cast("int")
+    )
+    marked = scans.running_sum(changes, RUN, "poll_seq", "_new", "segment")
     return marked.groupBy(*RUN, "segment").agg(
         F.first("status").alias("status"),
         F.min("poll_seq").alias("first_poll_seq"),
@@ -411,11 +409,10 @@ def run_poll_gaps(plan: RunPlan) -> DataFrame:
     starts with a gap.  ``before_stop`` tells whether the stretch lies
     before the run's stop poll (so its lines could have changed the events).
     """
-    by_seq = Window.partitionBy(*RUN).orderBy("poll_seq")
-    prev = F.coalesce(F.lag("poll_seq").over(by_seq), F.lit(0))
+    landed = plan.facts.select(*POLL_KEY).distinct()
     gaps = (
-        plan.facts.select(*POLL_KEY)
-        .withColumn("first_missing", prev + 1)
+        scans.previous(landed, RUN, "poll_seq", ["poll_seq"])
+        .withColumn("first_missing", F.coalesce(F.col("prev_poll_seq"), F.lit(0)) + 1)
         .withColumn("last_missing", F.col("poll_seq") - 1)
         .where(F.col("last_missing") >= F.col("first_missing"))
     )

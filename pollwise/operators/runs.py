@@ -26,9 +26,8 @@ How the plan stays cheap at scale:
   are spread over a run's polls rather than gathered per run: one busy run
   never lands in a single task.  Event numbers are a row number within each
   poll (bounded by one snapshot) plus the poll's offset, the running count of
-  new lines in earlier polls.  Offsets come from small per-poll counts, summed
-  per block of poll numbers and then over a run's blocks, so no window sorts
-  all polls or lines of a run either.
+  new lines in earlier polls, taken over small per-poll counts with a blocked
+  scan (``scans``), so no window sorts all polls or lines of a run either.
 """
 
 from __future__ import annotations
@@ -38,6 +37,7 @@ from pyspark.sql import functions as F
 
 from pollwise import RUN
 from pollwise.functions import bodies
+from pollwise.operators import scans
 
 POLL_KEY = [*RUN, "poll_seq"]
 
@@ -143,9 +143,6 @@ def explode_log_lines(polls: DataFrame) -> DataFrame:
 POS_BITS = 31
 MAX_PACKED_POLL_SEQ = 1 << 32
 
-# Event offsets are summed per block of 2^12 consecutive poll numbers first.
-SEQ_BLOCK_BITS = 12
-
 
 def packed_position(poll_seq: str = "poll_seq", pos: str = "pos") -> F.Column:
     """``(poll_seq, pos)`` as one long in the same order; fails loudly outside its range."""
@@ -220,29 +217,10 @@ class RunPlan:
     def poll_offsets(self) -> DataFrame:
         """Per kept poll with new lines: ``offset``, the number of the run's
         lines first seen in earlier polls, and the run's ``n_lines``."""
-        per_poll = self.poll_line_counts().withColumn("_block", F.shiftright("poll_seq", SEQ_BLOCK_BITS))
-        by_run = Window.partitionBy(*RUN)
-        earlier_blocks = by_run.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-        blocks = (
-            per_poll.groupBy(*RUN, "_block")
-            .agg(F.sum("n_new").alias("_in_block"))
-            .select(
-                *RUN,
-                "_block",
-                F.coalesce(F.sum("_in_block").over(earlier_blocks), F.lit(0)).alias("_before_block"),
-                F.sum("_in_block").over(by_run).alias("n_lines"),
-            )
-        )
-        earlier_polls = Window.partitionBy(*RUN, "_block").orderBy("poll_seq").rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            per_poll.withColumn("_before_poll", F.coalesce(F.sum("n_new").over(earlier_polls), F.lit(0)))
-            .join(blocks, [*RUN, "_block"])
-            .select(
-                *POLL_KEY,
-                (F.col("_before_block") + F.col("_before_poll")).cast("bigint").alias("offset"),
-                F.col("n_lines").cast("bigint").alias("n_lines"),
-            )
+        offsets = scans.running_sum(
+            self.poll_line_counts(), RUN, "poll_seq", "n_new", "offset", inclusive=False, total="n_lines"
         )
+        return offsets.select(*POLL_KEY, F.col("offset").cast("bigint"), F.col("n_lines").cast("bigint"))
 
     def numbered(self) -> DataFrame:
         """First-seen lines with ``event_seq`` and the run's ``n_lines``."""

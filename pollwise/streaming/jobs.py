@@ -16,13 +16,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollwise import ITEM, RUN, schemas
 from pollwise.functions.times import utc_hour
-from pollwise.operators import followers, run_reports, runs, sessions
+from pollwise.operators import followers, run_reports, runs, scans, sessions
 from pollwise.operators.runs import POLL_KEY, RunPlan
 from pollwise.plans.landing import usable
 from pollwise.sources import lakehouse
@@ -321,12 +321,11 @@ def settled_polls(polls: DataFrame, gap_wait_seconds: int, final: bool) -> DataF
     facts = polls.select(*POLL_KEY, "stored_at").dropDuplicates(POLL_KEY)
     if final:
         return facts.groupBy(*RUN).agg(F.max("poll_seq").alias("settled_seq"))
-    by_seq = Window.partitionBy(*RUN).orderBy("poll_seq")
-    gap = (F.col("poll_seq") - F.coalesce(F.lag("poll_seq").over(by_seq), F.lit(0))) > 1
+    gap = (F.col("poll_seq") - F.coalesce(F.col("prev_poll_seq"), F.lit(0))) > 1
     waited = F.unix_micros(F.col("stored_at")) + F.lit(gap_wait_seconds * 1_000_000) < F.unix_micros(F.current_timestamp())
-    open_gaps = F.sum((gap & ~waited).cast("int")).over(by_seq.rowsBetween(Window.unboundedPreceding, 0))
+    marked = scans.previous(facts, RUN, "poll_seq", ["poll_seq"]).withColumn("_gap", (gap & ~waited).cast("int"))
     return (
-        facts.withColumn("_open", open_gaps)
+        scans.running_sum(marked, RUN, "poll_seq", "_gap", "_open")
         .where(F.col("_open") == 0)
         .groupBy(*RUN)
         .agg(F.max("poll_seq").alias("settled_seq"))

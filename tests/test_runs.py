@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 
 from pollwise import schemas
-from pollwise.operators import runs
+from pollwise.operators import runs, scans
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -138,7 +138,7 @@ def test_resolve_params(spark):
 def test_event_numbers_span_poll_blocks(spark):
     """Numbers run on across polls far apart (several offset blocks) and
     equal a brute-force numbering by (poll_seq, pos)."""
-    step = (1 << runs.SEQ_BLOCK_BITS) + 7
+    step = (1 << scans.BLOCK_BITS) + 7
     rows = []
     for k in range(6):
         seq = k * step

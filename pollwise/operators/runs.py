@@ -330,8 +330,11 @@ def unseen_lines(polls: DataFrame, emitted: DataFrame) -> DataFrame:
 def sequence_events(events: DataFrame) -> DataFrame:
     """Add ``event_seq``: the emission order within each run, by ``poll_seq``
     then ``pos`` (a status event, with NULL ``pos``, comes last in its poll)."""
-    order = Window.partitionBy(*RUN).orderBy("poll_seq", F.col("pos").asc_nulls_last())
-    return events.withColumn("event_seq", F.row_number().over(order).cast("bigint"))
+    in_poll = Window.partitionBy(*POLL_KEY).orderBy(F.col("pos").asc_nulls_last(), F.col("line"))
+    per_poll = events.groupBy(*POLL_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = scans.running_sum(per_poll, RUN, "poll_seq", "_n", "_offset", inclusive=False).drop("_n")
+    numbered = events.withColumn("_r", F.row_number().over(in_poll)).join(offsets, POLL_KEY)
+    return numbered.withColumn("event_seq", (F.col("_offset") + F.col("_r")).cast("bigint")).drop("_r", "_offset")
 
 
 def run_events(polls: DataFrame) -> DataFrame:

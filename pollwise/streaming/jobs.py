@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollwise import ITEM, RUN, schemas
 from pollwise.functions.times import utc_hour
-from pollwise.operators import followers, run_reports, runs, scans, sessions
+from pollwise.operators import followers, run_reports, runs, sessions
 from pollwise.operators.runs import POLL_KEY, RunPlan
 from pollwise.plans.landing import usable
 from pollwise.sources import lakehouse
@@ -321,12 +321,19 @@ def settled_polls(polls: DataFrame, gap_wait_seconds: int, final: bool) -> DataF
     facts = polls.select(*POLL_KEY, "stored_at").dropDuplicates(POLL_KEY)
     if final:
         return facts.groupBy(*RUN).agg(F.max("poll_seq").alias("settled_seq"))
-    gap = (F.col("poll_seq") - F.coalesce(F.col("prev_poll_seq"), F.lit(0))) > 1
+    # A poll follows a gap when the number just below it was never stored;
+    # the run is settled up to (not including) its first such poll still waited for.
+    stored = facts.select(*RUN, (F.col("poll_seq") + 1).alias("poll_seq"))
     waited = F.unix_micros(F.col("stored_at")) + F.lit(gap_wait_seconds * 1_000_000) < F.unix_micros(F.current_timestamp())
-    marked = scans.previous(facts, RUN, "poll_seq", ["poll_seq"]).withColumn("_gap", (gap & ~waited).cast("int"))
+    first_open = (
+        facts.where((F.col("poll_seq") > 1) & ~waited)
+        .join(stored, POLL_KEY, "left_anti")
+        .groupBy(*RUN)
+        .agg(F.min("poll_seq").alias("_first_open"))
+    )
     return (
-        scans.running_sum(marked, RUN, "poll_seq", "_gap", "_open")
-        .where(F.col("_open") == 0)
+        facts.join(first_open, RUN, "left")
+        .where(F.col("_first_open").isNull() | (F.col("poll_seq") < F.col("_first_open")))
         .groupBy(*RUN)
         .agg(F.max("poll_seq").alias("settled_seq"))
     )

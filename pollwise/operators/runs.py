@@ -83,8 +83,13 @@ def poll_facts(flagged: DataFrame) -> DataFrame:
 
     Landed copies of a poll are exact copies, so their narrow rows are equal
     and ``distinct`` keeps one; grouping on all columns stays a hash aggregate.
+    Poll keys are always filled; stating it here keeps every use of the facts
+    the same plan, so one exchange (and one scan of the bodies) serves them all.
     """
-    return flagged.select(*FACT_COLUMNS).distinct()
+    keyed = F.lit(True)
+    for c in POLL_KEY:
+        keyed = keyed & F.col(c).isNotNull()
+    return flagged.where(keyed).select(*FACT_COLUMNS).distinct()
 
 
 def flag_poll_errors(polls: DataFrame) -> DataFrame:
@@ -100,11 +105,14 @@ def poll_statuses(polls: DataFrame) -> DataFrame:
 def stop_polls(flagged: DataFrame) -> DataFrame:
     """Per run that stopped, its stop poll: the lowest ``poll_seq`` in error
     or terminal, with that poll's error flags, status and poll time."""
+    # The stop is the min_by over stopping polls only (a NULL order value is
+    # skipped); no filter goes below the aggregate, so this reads the same
+    # de-duplicated facts exchange as every other result instead of its own scan.
     s = F.struct("poll_seq", "log_error", "status_error", "status", "polled_at")
     return (
-        flagged.where("stops")
-        .groupBy(*RUN)
-        .agg(F.min_by(s, F.col("poll_seq")).alias("s"))
+        flagged.groupBy(*RUN)
+        .agg(F.min_by(s, F.when(F.col("stops"), F.col("poll_seq"))).alias("s"))
+        .where(F.col("s").isNotNull())
         .select(
             *RUN,
             F.col("s.poll_seq").alias("stop_poll_seq"),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollwise.llm import minhash
+from pyspark.sql import functions as F
+
+from pollwise.llm import decontamination, minhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose four-word shingles overlap by 80 percent or more."""
     return minhash.near_duplicates(_table(spark, folder, "documents"), shingle=4)
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in passages of the benchmark, and which items they are from."""
+    hits = decontamination.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows of a narrow table (a few numbers a row) that may be sent to every executor.
@@ -11,6 +11,15 @@ NARROW_ROWS = 1_000_000
 PAYLOAD_BYTES = 32 << 20
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder, which all executors share."""
+    checkpoints = spark.sparkContext._jsc.sc().getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (checkpoints.get() if checkpoints.isDefined() else None)
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return folder
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write the rows to the cluster's checkpoint folder and read them from there.
 
@@ -18,10 +27,7 @@ def saved(df: DataFrame) -> DataFrame:
     """
     context = df.sparkSession.sparkContext
     if not context._jsc.sc().getCheckpointDir().isDefined():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 

@@ -12,8 +12,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Buckets that byte pairs and triples are hashed to.
@@ -45,7 +46,7 @@ def codewords(languages: int) -> np.ndarray:
         return np.where(splits[None, :] >> np.arange(languages)[:, None] & 1, 1, -1)
     bits = np.random.default_rng(0).choice([-1, 1], (languages, 16 * int(np.ceil(np.log2(languages)))))
     bits = np.unique(bits * bits[:1], axis=1)
-    return bits[:, np.abs(bits.sum(1 - 1)) < languages]
+    return bits[:, np.abs(bits.sum(0)) < languages]
 
 
 @dataclass(frozen=True)
@@ -103,23 +104,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return LanguageModel(languages, codes, classifiers.astype(np.float32), weights / max(weights.sum(), 1e-9))
 
 
-def _predict(model: LanguageModel, margin: float):
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                texts = [text.as_py() or "" for text in part.column(1)]
-                known = np.array([bool(model.languages and LETTER.search(text)) for text in texts])
-                names, scores, unsure = np.full(len(texts), "und", object), np.zeros(len(texts)), np.ones(len(texts), bool)
-                if known.any():
-                    best, score, lead = model.decode(np.array([features(x) for x, k in zip(texts, known, strict=True) if k]))
-                    names[known], scores[known], unsure[known] = np.array(model.languages, object)[best], score, lead < margin
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(unsure, pa.bool_())],
-                    ["doc_id", "lang_pred", "score", "ambiguous"],
-                )
+def language_of(text: Column, model: LanguageModel, margin: float = 0.2) -> Column:
+    """The language of a whole text as a struct (lang_pred, score, ambiguous); see ``identify_languages``."""
 
-    return predicted
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        names, scores, unsure = np.full(len(texts), "und", object), np.zeros(len(texts)), np.ones(len(texts), bool)
+        for start in range(0, len(texts), 256):
+            part = [(i, x) for i, x in enumerate(texts[start : start + 256], start) if x and model.languages and LETTER.search(x)]
+            if part:
+                known = [i for i, _ in part]
+                best, scores[known], lead = model.decode(np.array([features(x) for _, x in part]))
+                names[known], unsure[known] = np.array(model.languages, object)[best], lead < margin
+        return pd.DataFrame({"lang_pred": names, "score": scores, "ambiguous": unsure})
+
+    return predict(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", margin: float = 0.2) -> DataFrame:
@@ -130,5 +129,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     ``ambiguous`` marks texts whose two nearest codewords differ by less than ``margin`` in score.
     Repeated rows get equal results; other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_predict(model, margin), "doc_id long, lang_pred string, score double, ambiguous boolean")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), language_of(F.col(text_col), model, margin).alias("found")).select("doc_id", "found.*")

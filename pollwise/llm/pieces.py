@@ -142,7 +142,7 @@ def _encoded(model: bytes, focus: float, seed: int):
         sampler = _sampler(model, focus, seed)
         for batch in batches:
             start = size = 0
-            lengths = [len(text) if text.is_valid and (text := text.as_py()) else 0 for text in batch.column(-1)]
+            lengths = [len(text.as_py() or "") for text in batch.column(-1)]
             for end, length in enumerate(lengths, 1):
                 size += length
                 if size < BLOCK and end < len(lengths):

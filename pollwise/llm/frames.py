@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 #: Rows of a narrow table (a few numbers a row) that may be sent to every executor.
 NARROW_ROWS = 1_000_000
-#: Bytes of payload that may be sent to every executor.
-PAYLOAD_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +32,3 @@ def saved(df: DataFrame) -> DataFrame:
 def narrow(df: DataFrame, most: int = NARROW_ROWS) -> DataFrame:
     """Mark a saved table of narrow rows for broadcast if it has at most ``most`` rows."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
-
-
-def light(df: DataFrame, column: str, most: int = PAYLOAD_BYTES) -> DataFrame:
-    """Mark a saved table for broadcast if ``column`` and its rows take at most ``most`` bytes."""
-    total = df.agg(F.sum(F.octet_length(column) + 64)).first()[0] or 0
-    return F.broadcast(df) if total <= most else df

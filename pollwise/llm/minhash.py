@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwise.llm.components import components
-from pollwise.llm.frames import light, narrow, saved
+from pollwise.llm.frames import narrow, saved
 from pollwise.llm.hashing import mix, shingle_hashes, word_hashes
 
 #: Values in a band and number of bands: two sets that share 0.8 of their shingles miss each
@@ -156,21 +156,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     first = members.groupBy("band").agg(F.min("node").alias("a"))
     stars = members.join(first, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
-    alone = sets.select(F.col("node").alias("label"), F.array("shingles").alias("sets"), "shingles")
-    links = saved(_confirm(stars, light(alone, "shingles"), percent))
+    alone = sets.select(F.col("node").alias("label"), F.array("shingles").alias("sets"))
+    links = saved(_confirm(stars, alone, percent))
     labels = saved(components(links))
 
     grouped = members.join(labels, "node", "left").select("band", F.coalesce("component", "node").alias("label")).distinct()
     pairs = grouped.select("band", F.col("label").alias("a")).join(grouped.select("band", F.col("label").alias("b")), "band")
     pairs = pairs.where("a < b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
     sizes = labels.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = sets.join(labels, "node", "left").join(sizes, "component", "left")
+    places = labels.join(sizes, "component").select("node", "component", F.expr("pmod(xxhash64(node), blocks)").alias("block"))
+    placed = sets.join(narrow(saved(places)), "node", "left")
     blocks = saved(
-        placed.groupBy(F.coalesce("component", "node").alias("label"), F.expr("pmod(xxhash64(node), coalesce(blocks, 1))").alias("block"))
-        .agg(F.collect_list("shingles").alias("sets"), F.sum(F.octet_length("shingles")).alias("bytes"))
+        placed.groupBy(F.coalesce("component", "node").alias("label"), F.coalesce("block", F.lit(0)).alias("block")).agg(F.collect_list("shingles").alias("sets"))
     )
-    total = blocks.agg(F.sum("bytes")).first()[0] or 0
-    merged = _confirm(pairs, F.broadcast(blocks) if total <= 32 << 20 else blocks, percent)
+    merged = _confirm(pairs, blocks, percent)
     upper = components(saved(merged.distinct()))
 
     upper = upper.select(F.col("node").alias("component"), F.col("component").alias("top"))

@@ -7,15 +7,18 @@ match is extended word by word to the whole shared passage. All steps are DataFr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwise.llm.frames import narrow, saved
 
 WINDOW, GRAM = 10, 5
-#: ASCII characters that are neither letters nor digits part words; all others belong to words.
-BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: ASCII characters that are neither letters nor digits part words; all others belong to words. They are
+#: listed one by one, which Java matches much faster than ranges.
+_PARTING = "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
+BETWEEN, WORD = f"[{_PARTING}]+", f"[^{_PARTING}]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -24,26 +27,33 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), BETWEEN), "")
 
 
-def _placed(of: Column, size: int) -> Column:
-    """For each run of ``size`` words, its hash in the upper and its position in the lower half."""
-    runs = F.transform(of, lambda _, i: F.shiftleft(F.xxhash64(F.slice(of, i + 1, size)), 32).bitwiseOR(i.cast("long")))
-    return F.slice(runs, 1, F.greatest(F.size(of) - (size - 1), F.lit(0)))
-
-
-def _bound(value: Column, body) -> Column:
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for each row, whatever use ``body`` makes of it."""
     return F.transform(F.array(value), body)[0]
 
 
-def fingerprints(of: Column) -> Column:
-    """The winnowed fingerprints of an array of words, each with its position."""
-    width = WINDOW - GRAM + 1
+def _runs(of: Column, size: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """Merge each run of ``size`` elements into one, from two runs of half the size that may overlap."""
+    if size == 1:
+        return of
+    half = (size + 1) // 2
+
+    def pairs(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - (size - half), F.lit(0))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, size - half + 1, count), lambda x, y: merge(x, y))
 
-    def least(runs: Column) -> Column:
-        minima = F.transform(runs, lambda _, i: F.array_min(F.slice(runs, i + 1, width)))
-        return F.array_distinct(F.slice(minima, 1, F.greatest(F.size(runs) - (width - 1), F.lit(0))))
+    return _bound(_runs(of, half, merge), pairs)
 
-    return _bound(_placed(of, GRAM), least)
+
+def _placed(of: Column, size: int) -> Column:
+    """For each run of ``size`` words, its hash in the upper and its position in the lower half."""
+    hashes = _runs(F.transform(of, lambda word: F.xxhash64(word)), size, F.xxhash64)
+    return F.transform(hashes, lambda x, i: F.shiftleft(x, 32).bitwiseOR(i.cast("long")))
+
+
+def fingerprints(of: Column) -> Column:
+    """The winnowed fingerprints of an array of words, each with its position."""
+    return F.array_distinct(_runs(_placed(of, GRAM), WINDOW - GRAM + 1, F.least))
 
 
 def _spans(item: Column, doc: Column, shift: Column, window: Column) -> Column:

@@ -1,15 +1,14 @@
 """Sampled segmentation of texts into SentencePiece pieces, and lossless decoding.
 
 No piece crosses the end of a word, so the lattice of a text is a chain of word lattices. Forward
-sums are computed once for each distinct word; segmentations are then drawn backward, for all
-words of many texts at once. Every draw follows from the row's key and its place in the text, so a
-row always gets the same pieces, on any machine and in any order.
+sums are computed once for each distinct word of a block of texts, for all words together; segmentations
+are then drawn backward, also together. Every draw follows from the row's key and its place in the text,
+so a row always gets the same pieces, on any machine and in any order.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,12 +20,15 @@ from pyspark.sql import functions as F
 
 from pollwise.llm.hashing import mix
 
-#: A line break, or spaces with the word that follows them. Pieces begin with spaces or have none.
-UNIT = re.compile(r"\n| *[^ \n]+| +")
-#: Lattice edges that are kept between batches.
-EDGES = 4_000_000
+#: Units of at most 32 characters: a line break, spaces before another space, or a word with its space.
+UNIT = re.compile(r"\n| {1,32}(?= )| ?[^ \n]{1,31}| ")
 #: Characters that are segmented at once.
 BLOCK = 1 << 21
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
 
 
 class PieceSampler:
@@ -36,7 +38,7 @@ class PieceSampler:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = pieces.get_piece_size()
         self.texts = [b""] * size
-        self.bytes = [0] * 256
+        self.bytes = np.zeros(256, np.int64)
         known = {}
         for i in range(size):
             name = pieces.id_to_piece(i)
@@ -47,84 +49,111 @@ class PieceSampler:
                 known[name.replace("▁", " ")] = i
                 self.texts[i] = name.replace("▁", " ").encode()
         # The model ranks its pieces; the weight of a piece falls with its rank.
-        self.pieces = {name: (i, (rank + 10.0) ** -focus) for rank, (name, i) in enumerate(sorted(known.items(), key=lambda x: x[1]))}
-        self.longest = max(map(len, self.pieces), default=1)
+        self.weights = np.ones(size + 1)
+        self.weights[sorted(known.values())] = (np.arange(len(known)) + 10.0) ** -focus
+        self.tables = []  # for each length the sorted hashes of the pieces, their ids, and marks that rule out most others
+        for length in range(1, max(map(len, known), default=0) + 1):
+            names = [name for name in known if len(name) == length]
+            codes = _codes("".join(names)).view(np.uint64).reshape(-1, length)
+            hashes = np.zeros(len(names), np.uint64)
+            for column in codes.T:
+                hashes = hashes * _FACTOR + column + np.uint64(1)
+            order = np.argsort(hashes)
+            marks = np.zeros(1 << 16, bool)
+            marks[hashes * _FACTOR >> np.uint64(48)] = True
+            self.tables.append((hashes[order], np.array([known[name] for name in names], np.int64)[order], marks))
         self.seed = np.uint64(seed)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.ends: dict[str, int] = {}  # the last node of each word
-        self.nodes = 0
-        self.bounds, self.before, self.ids = array("d"), array("q"), array("i")
-
-    def _node(self, edges: list[tuple[float, int, int]], total: float) -> int:
-        """Add a node with edges of (weight, earlier node, piece); keys rise from one node to the next."""
-        so_far, node = 0.0, self.nodes
-        for weight, before, piece in edges:
-            so_far += weight
-            self.bounds.append(node + so_far / total)
-            self.before.append(before)
-            self.ids.append(piece)
-        self.bounds[-1] = node + 1.0
-        self.nodes += 1
-        return node
-
-    def _compile(self, word: str) -> int:
-        """Forward sums over the lattice of one word; returns its last node."""
-        find, longest = self.pieces.get, self.longest
-        sums, nodes = [1.0], [-1]
-        for end in range(1, len(word) + 1):
-            edges, total = [], 0.0
-            for start in range(max(0, end - longest), end):
-                piece = find(word[start:end])
-                if piece and sums[start]:
-                    weight = sums[start] * piece[1]
-                    total += weight
-                    edges.append((weight, nodes[start], piece[0]))
-            if not total:  # no piece ends here: the character is written as its bytes
-                node, total = nodes[end - 1], sums[end - 1] or 1.0
-                for byte in word[end - 1].encode("utf-8", "surrogatepass"):
-                    node = self._node([(1.0, node, self.bytes[byte])], 1.0)
-                nodes.append(node)
-            else:
-                nodes.append(self._node(edges, total))
-            if total < 1e-200:  # only ratios matter
-                sums = [x / total for x in sums]
-                total = 1.0
-            sums.append(total)
-        return nodes[-1]
+
+    def _edges(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in the words, by their last character: first and last character, piece, and place in the word.
+
+        A character at which no piece ends gets an edge of its own, with minus its code as the piece.
+        """
+        codes, sizes = _codes("".join(words)), np.array(list(map(len, words)))
+        offset = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        left = np.repeat(sizes, sizes) - offset
+        at, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        firsts, lasts, pieces = [], [], []
+        for length, (known, ids, marks) in enumerate(self.tables, 1):
+            inside = left[at] >= length
+            at = at[inside]
+            hashes = hashes[inside] * _FACTOR + codes[at + length - 1].view(np.uint64) + np.uint64(1)
+            likely = np.flatnonzero(marks[hashes * _FACTOR >> np.uint64(48)])
+            place = np.minimum(np.searchsorted(known, hashes[likely]), max(len(known) - 1, 0))
+            hit = known[place] == hashes[likely] if len(known) else likely != likely
+            firsts.append(at[likely[hit]])
+            lasts.append(firsts[-1] + length - 1)
+            pieces.append(ids[place[hit]])
+        alone = np.ones(len(codes), bool)
+        for last in lasts:
+            alone[last] = False
+        alone = np.flatnonzero(alone)
+        first, last, piece = (np.concatenate([*x, y]) for x, y in ((firsts, alone), (lasts, alone), (pieces, -codes[alone])))
+        order = np.argsort(last, kind="stable")
+        return first[order], last[order], piece[order], offset
+
+    def _lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each edge its upper bound for draws, the character before it (-1 at a word's start) and its piece.
+
+        Draws for the edges that end at character i lie from i * 2**31 up to (i + 1) * 2**31.
+        """
+        first, last, piece, offset = self._edges(words)
+        before = np.where(offset[first] == 0, -1, first - 1)
+        weights = self.weights[np.maximum(piece, -1)]
+        sums = np.ones(len(offset) + 1)  # forward sums; the last one is that of every word's start
+        depth = offset[last].astype(np.int16)
+        for edges in np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1]):
+            weights[edges] *= sums[before[edges]]
+            starts = np.flatnonzero(np.diff(last[edges], prepend=-1))
+            sums[last[edges[starts]]] = np.add.reduceat(weights[edges], starts)
+        shares = np.cumsum((weights / sums[last] * 2.0**31).astype(np.int64))
+        ends = np.flatnonzero(np.diff(last, append=len(offset)))
+        shares -= np.repeat(np.concatenate([[0], shares[ends[:-1]]]), np.diff(ends, prepend=-1))
+        bounds = (last << 31) + shares
+        bounds[ends] = (last[ends] + 1) << 31
+        return bounds, before, piece
+
+    def _spelled(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Write characters without a piece as their UTF-8 bytes; also returns how many ids each piece became."""
+        sizes = np.ones(len(pieces), np.int64)
+        alone = np.flatnonzero(pieces <= 0)
+        spelled = [self.bytes[list(chr(-code).encode("utf-8", "surrogatepass"))] for code in pieces[alone].tolist()]
+        sizes[alone] = list(map(len, spelled))
+        out = np.repeat(pieces, sizes)
+        if spelled:
+            out[np.repeat(pieces <= 0, sizes)] = np.concatenate(spelled)
+        return out.astype(np.int32), sizes
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Piece ids of each text, drawn from all its segmentations in proportion to their weight."""
-        if self.nodes > EDGES // 8 or len(self.ids) > EDGES:
-            self._clear()
-        ends, starts = [], [0]
-        for text in texts:
-            for word in UNIT.findall(" " + text):
-                end = self.ends.get(word)
-                if end is None:
-                    end = self.ends[word] = self._compile(word)
-                ends.append(end)
-            starts.append(len(ends))
-        at, starts = np.array(ends, np.int64), np.array(starts)
-        bounds, before, ids = (np.frombuffer(x, d) for x, d in ((self.bounds, np.float64), (self.before, np.int64), (self.ids, np.int32)))
-        place = np.arange(len(at)) - np.repeat(starts[:-1], np.diff(starts))
-        state = mix(np.repeat(np.array(keys, np.int64).view(np.uint64), np.diff(starts)) + self.seed * np.uint64(0xD6E8FEB86659FD93))
-        state = mix(state + place.astype(np.uint64))
-        lengths, steps, active = np.zeros(len(at), np.int64), [], np.arange(len(at))
+        places: dict[str, int] = {}
+        units = [UNIT.findall(" " + text) for text in texts]
+        numbers = np.array([places.setdefault(word, len(places)) for words in units for word in words], np.int64)
+        if not len(numbers):
+            return []
+        bounds, before, pieces = self._lattice(list(places))
+        order = np.argsort(numbers, kind="stable")  # equal words together, which keeps reads of the lattice local
+        at = (np.cumsum(list(map(len, places))) - 1)[numbers[order]]
+        counts = np.array(list(map(len, units)))
+        starts = np.concatenate([[0], np.cumsum(counts)])
+        place = np.arange(len(at)) - np.repeat(starts[:-1], counts)
+        state = mix(np.array(keys, np.int64).view(np.uint64) + self.seed * np.uint64(0xD6E8FEB86659FD93))
+        state = mix(np.repeat(state, counts) + place.astype(np.uint64))[order]
+        lengths, steps, active = np.zeros(len(at), np.int64), [], order
         while len(active):
             state = state * np.uint64(6364136223846793005) + np.uint64(1442695040888963407)
-            edge = np.searchsorted(bounds, at + (state >> np.uint64(33)).astype(np.float64) * 2.0**-31, side="right")
-            steps.append((active, ids[edge]))
+            edge = np.searchsorted(bounds, (at << 31) + (state >> np.uint64(33)).view(np.int64), side="right")
+            steps.append((active, pieces[edge]))
             lengths[active] += 1
             at = before[edge]
             on = at >= 0
             at, state, active = at[on], state[on], active[on]
         last = np.cumsum(lengths)
-        out = np.empty(last[-1] if len(last) else 0, np.int32)
+        out = np.empty(last[-1], np.int64)
         for step, (words, found) in enumerate(steps):
             out[last[words] - 1 - step] = found
-        cuts = np.concatenate([[0], last])[starts]
+        out, sizes = self._spelled(out)
+        cuts = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], last])[starts]]
         return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -8,8 +8,8 @@ by one at most. All steps over documents are DataFrame expressions.
 
 from __future__ import annotations
 
+import hashlib
 import json
-import zlib
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ def ring_shards(shards: int, places: int = PLACES, replicas: int = REPLICAS) ->
     held: dict[int, int] = {}
     for shard in range(shards):
         for replica in range(replicas):
-            held.setdefault(zlib.crc32(f"{shard}/{replica}".encode()) * places >> 32, shard)
-        held.setdefault(shard * places // shards, shard)
+            digest = hashlib.blake2b(f"{shard}/{replica}".encode(), digest_size=4).digest()
+            held.setdefault(int.from_bytes(digest) * places >> 32, shard)
     ahead = held[min(held)]
     owners = [0] * places
     for place in reversed(range(places)):

@@ -23,7 +23,7 @@ from pollwise.llm.hashing import mix
 #: Units of at most 32 characters: a line break, spaces before another space, or a word with its space.
 UNIT = re.compile(r"\n| {1,32}(?= )| ?[^ \n]{1,31}| ")
 #: Characters that are segmented at once.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,7 +61,7 @@ class PieceSampler:
             order = np.argsort(hashes)
             marks = np.zeros(1 << 16, bool)
             marks[hashes * _FACTOR >> np.uint64(48)] = True
-            self.tables.append((hashes[order], np.array([known[name] for name in names], np.int64)[order], marks))
+            self.tables.append((hashes[order], np.array([known[name] for name in names], np.int32)[order], marks))
         self.seed = np.uint64(seed)
 
     def _edges(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +72,7 @@ class PieceSampler:
         codes, sizes = _codes("".join(words)), np.array(list(map(len, words)))
         offset = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         left = np.repeat(sizes, sizes) - offset
-        at, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        at, hashes = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64)
         firsts, lasts, pieces = [], [], []
         for length, (known, ids, marks) in enumerate(self.tables, 1):
             inside = left[at] >= length
@@ -82,13 +82,13 @@ class PieceSampler:
             place = np.minimum(np.searchsorted(known, hashes[likely]), max(len(known) - 1, 0))
             hit = known[place] == hashes[likely] if len(known) else likely != likely
             firsts.append(at[likely[hit]])
-            lasts.append(firsts[-1] + length - 1)
+            lasts.append(firsts[-1] + np.int32(length - 1))
             pieces.append(ids[place[hit]])
         alone = np.ones(len(codes), bool)
         for last in lasts:
             alone[last] = False
-        alone = np.flatnonzero(alone)
-        first, last, piece = (np.concatenate([*x, y]) for x, y in ((firsts, alone), (lasts, alone), (pieces, -codes[alone])))
+        alone = np.flatnonzero(alone).astype(np.int32)
+        first, last, piece = (np.concatenate([*x, y]) for x, y in ((firsts, alone), (lasts, alone), (pieces, -codes[alone].astype(np.int32))))
         order = np.argsort(last, kind="stable")
         return first[order], last[order], piece[order], offset
 
@@ -98,7 +98,7 @@ class PieceSampler:
         Draws for the edges that end at character i lie from i * 2**31 up to (i + 1) * 2**31.
         """
         first, last, piece, offset = self._edges(words)
-        before = np.where(offset[first] == 0, -1, first - 1)
+        before = np.where(offset[first] == 0, np.int32(-1), first - np.int32(1))
         weights = self.weights[np.maximum(piece, -1)]
         sums = np.ones(len(offset) + 1)  # forward sums; the last one is that of every word's start
         depth = offset[last].astype(np.int16)
@@ -109,8 +109,8 @@ class PieceSampler:
         shares = np.cumsum((weights / sums[last] * 2.0**31).astype(np.int64))
         ends = np.flatnonzero(np.diff(last, append=len(offset)))
         shares -= np.repeat(np.concatenate([[0], shares[ends[:-1]]]), np.diff(ends, prepend=-1))
-        bounds = (last << 31) + shares
-        bounds[ends] = (last[ends] + 1) << 31
+        bounds = shares + (last.astype(np.int64) << 31)
+        bounds[ends] = (last[ends].astype(np.int64) + 1) << 31
         return bounds, before, piece
 
     def _spelled(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +122,7 @@ class PieceSampler:
         out = np.repeat(pieces, sizes)
         if spelled:
             out[np.repeat(pieces <= 0, sizes)] = np.concatenate(spelled)
-        return out.astype(np.int32), sizes
+        return out, sizes
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Piece ids of each text, drawn from all its segmentations in proportion to their weight."""
@@ -142,14 +142,14 @@ class PieceSampler:
         lengths, steps, active = np.zeros(len(at), np.int64), [], order
         while len(active):
             state = state * np.uint64(6364136223846793005) + np.uint64(1442695040888963407)
-            edge = np.searchsorted(bounds, (at << 31) + (state >> np.uint64(33)).view(np.int64), side="right")
+            edge = np.searchsorted(bounds, (at.astype(np.int64) << 31) + (state >> np.uint64(33)).view(np.int64), side="right")
             steps.append((active, pieces[edge]))
             lengths[active] += 1
             at = before[edge]
             on = at >= 0
             at, state, active = at[on], state[on], active[on]
         last = np.cumsum(lengths)
-        out = np.empty(last[-1], np.int64)
+        out = np.empty(last[-1], np.int32)
         for step, (words, found) in enumerate(steps):
             out[last[words] - 1 - step] = found
         out, sizes = self._spelled(out)

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,16 +106,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 def language_of(text: Column, model: LanguageModel, margin: float = 0.2) -> Column:
     """The language of a whole text as a struct (lang_pred, score, ambiguous); see ``identify_languages``."""
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
+    def predict(texts: pa.Array) -> pa.Array:
         names, scores, unsure = np.full(len(texts), "und", object), np.zeros(len(texts)), np.ones(len(texts), bool)
         for start in range(0, len(texts), 256):
-            part = [(i, x) for i, x in enumerate(texts[start : start + 256], start) if x and model.languages and LETTER.search(x)]
-            if part:
-                known = [i for i, _ in part]
-                best, scores[known], lead = model.decode(np.array([features(x) for _, x in part]))
+            known, rows = [], []
+            for i, value in enumerate(texts[start : start + 256], start):
+                part = value.as_py()
+                if part and model.languages and LETTER.search(part):
+                    known.append(i)
+                    rows.append(features(part))
+            if known:
+                best, scores[known], lead = model.decode(np.array(rows))
                 names[known], unsure[known] = np.array(model.languages, object)[best], lead < margin
-        return pd.DataFrame({"lang_pred": names, "score": scores, "ambiguous": unsure})
+        columns = pa.array(names, pa.string()), pa.array(scores), pa.array(unsure)
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
 
     return predict(text)
 

@@ -56,9 +56,14 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that what is made from their texts stays small."""
+    return (batch.slice(start, 256) for batch in batches for start in range(0, batch.num_rows, 256))
+
+
 def _signatures(size: int):
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             counts, digests, bands = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), size)
@@ -75,7 +80,7 @@ def _signatures(size: int):
 
 def _shingles(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             found = [shingle_set(text.as_py(), size).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["node", "shingles"])
 

@@ -99,8 +99,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _masked(mask: str):
-    @F.pandas_udf("string")
-    def clean(texts):
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
         def one(text: str | None) -> str | None:
             spans = find_secrets(text)
             if not spans:
@@ -112,7 +112,7 @@ def _masked(mask: str):
                 at = max(at, end)
             return "".join([*parts, text[at:]])
 
-        return texts.map(one)
+        return pa.array((one(text.as_py()) for text in texts), pa.string())
 
     return clean
 

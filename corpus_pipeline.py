@@ -20,11 +20,18 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     return docs.join(narrow(saved(gone.select("doc_id").distinct())), "doc_id", "left_anti").select(*COLUMNS)
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, so that executors need little memory beside Spark's own."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter or text, which have no language.
 
     The others get the predicted language where ``lang`` is missing.
     """
+    _small_batches(spark)
     model = language.fit_languages(docs)
     found = docs.withColumn("found", language.language_of(F.col("text"), model)).where("found.lang_pred != 'und'")
     return found.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(*COLUMNS)

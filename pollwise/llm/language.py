@@ -93,11 +93,14 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     found = chosen.mapInArrow(_vectors, "lang string, features binary").toArrow()
     table = sorted(zip(found["lang"].to_pylist(), found["features"].to_pylist(), strict=True))
     codes = codewords(len(languages))
-    matrix = np.array([np.frombuffer(x, np.float16) for _, x in table], np.float32).reshape(-1, BUCKETS)
-    matrix = np.hstack([matrix, np.ones((len(matrix), 1), np.float32)])
+    matrix = np.ones((len(table), BUCKETS + 1), np.float32)
+    for row, (_, vector) in zip(matrix, table, strict=True):
+        row[:-1] = np.frombuffer(vector, np.float16)
     targets = codes[[languages.index(x) for x, _ in table]].astype(np.float32)
-    solved = np.linalg.solve(matrix @ matrix.T + 0.05 * np.eye(len(matrix)), targets)
-    classifiers = matrix.T @ solved
+    products = (matrix @ matrix.T).astype(np.float64)
+    products[np.diag_indices(len(table))] += 0.05
+    solved = np.linalg.solve(products, targets)
+    classifiers = matrix.T @ solved.astype(np.float32)
     error = np.mean((matrix @ classifiers - targets) ** 2, axis=0)
     weights = 1 / (error + 0.01)
     return LanguageModel(languages, codes, classifiers.astype(np.float32), weights / max(weights.sum(), 1e-9))

@@ -21,8 +21,16 @@ def _col(c: Column | str) -> Column:
 
 
 def is_object(body: Column | str) -> Column:
-    """True when the text parses as a JSON object (NULL text is not one)."""
-    return F.json_object_keys(_col(body)).isNotNull()
+    """True when the whole text is one valid JSON object (NULL text is not one).
+
+    The key parser stops at the closing brace and takes single quotes, so text
+    after the object and single-quoted strings are ruled out separately.
+    """
+    text = _col(body)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.from_json(text, "_corrupt_record string", {"allowSingleQuotes": "false"})
+    valid = F.json_object_keys(text).isNotNull() & alone & strict.getField("_corrupt_record").isNull()
+    return F.coalesce(valid, F.lit(False))
 
 
 def has_key(body: Column | str, key: str) -> Column:

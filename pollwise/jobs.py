@@ -79,14 +79,15 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return lakehouse.publish(spark, outcomes, lakehouse.GOLD, "run_outcomes", root)
 
 
-def incremental_new_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """First load against the landed emitted set; see ``incremental.load_new_lines``."""
+def incremental_new_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Lines that no earlier load into ``store`` has emitted; see ``incremental.load_new_lines``.
+
+    By default the store lies in the job's own storage, so a second call returns nothing new.
+    """
     from pollwise.operators import incremental
 
-    root = lakehouse.storage_root(spark, "incremental_new_lines", folder)
-    return incremental.load_new_lines(
-        spark, _polls(spark, folder), read_table(spark, folder, "emitted_lines"), f"{root}/emitted", fresh=True
-    )
+    store = store or f"{lakehouse.storage_root(spark, 'incremental_new_lines', folder)}/emitted"
+    return incremental.load_new_lines(spark, _polls(spark, folder), read_table(spark, folder, "emitted_lines"), store)
 
 
 # --- polls: reports ----------------------------------------------------------

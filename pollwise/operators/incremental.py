@@ -33,19 +33,24 @@ def seed_store(emitted_lines: DataFrame, store: str) -> None:
     ).write.mode("overwrite").partitionBy("load_id").parquet(store)
 
 
+def store_exists(spark: SparkSession, store: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 
 def load_new_lines(
-    spark: SparkSession, polls: DataFrame, emitted_lines: DataFrame, store: str, fresh: bool = False
+    spark: SparkSession, polls: DataFrame, emitted_lines: DataFrame, store: str
 ) -> DataFrame:
     """Append the not-yet-emitted first-seen lines to ``store`` and return them.
 
-    With ``fresh`` the store is first reset to ``emitted_lines``; otherwise
-    the existing store is the emitted set and ``emitted_lines`` is ignored.
+    A store that does not exist yet starts as ``emitted_lines``; later loads
+    use the stored set alone.
     """
-    if fresh:
+    if not store_exists(spark, store):
         seed_store(emitted_lines, store)
     emitted = read_store(spark, store).select(*RUN, "line")
     new = anti_join_lines(RunPlan(polls).first_seen, emitted).select(*NEW_LINE_COLUMNS)

@@ -74,7 +74,7 @@ def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _frame(out)
 
 
-def list_trees(roots: DataFrame, base: str, max_depth: int = 1000) -> DataFrame:
+def list_trees(roots: DataFrame, base: str) -> DataFrame:
     """Inventory of every tree ``<base>/<root>`` for the distinct ``root``
     values of ``roots``, tagged by root."""
     spark = roots.sparkSession
@@ -90,7 +90,7 @@ def list_trees(roots: DataFrame, base: str, max_depth: int = 1000) -> DataFrame:
     )
     parallelism = spark.sparkContext.defaultParallelism
     passes = []
-    for _ in range(max_depth):
+    while True:
         found = level.repartition(parallelism, "root", "path").mapInPandas(_list_children, _PASS_SCHEMA)
         found = found.checkpoint(eager=True)
         passes.append(found)

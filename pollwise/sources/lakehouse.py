@@ -13,6 +13,7 @@ the same files there.
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,12 +121,15 @@ def save_session_logs(tagged: DataFrame, root: str) -> str:
 
     Dynamic partition overwrite replaces exactly the sessions present in
     ``tagged`` and leaves all others alone, so saving the same sessions again
-    is a no-op.  Rows are clustered by session before the write so each task
-    writes few files.
+    changes nothing.  A session whose tenant or enterprise has changed keeps its
+    old folder; each save is stamped, and readers take a session's latest one.
+    Rows are clustered by session before the write so each task writes few
+    files; adaptive execution splits a session too large for one task.
     """
     path = f"{root}/logs"
     parts = [partition_value(c).alias(p) for c, p in PARTITIONS.items()]
-    out = tagged.select("*", *parts).repartition(*PARTITIONS.values())
+    stamp = F.lit(time.time_ns()).alias("saved_at")
+    out = tagged.select("*", stamp, *parts).hint("rebalance", *PARTITIONS.values())
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -136,7 +140,9 @@ def save_session_logs(tagged: DataFrame, root: str) -> str:
 
 
 def read_session_logs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Read saved session logs back with the declared record schema."""
-    full = schema + ", " + ", ".join(f"{p} STRING" for p in PARTITIONS.values())
+    """Read each session's latest save back with the declared record schema."""
+    full = schema + ", saved_at BIGINT, " + ", ".join(f"{p} STRING" for p in PARTITIONS.values())
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.schema(full).parquet(f"{root}/logs").select(*cols)
+    saved = spark.read.schema(full).parquet(f"{root}/logs")
+    latest = saved.groupBy("session").agg(F.max("saved_at").alias("saved_at"))
+    return saved.join(latest, ["session", "saved_at"], "left_semi").select(*cols)

@@ -37,8 +37,9 @@ def test_incremental_second_load_is_empty(spark, tmp_path):
     polls = read_table(spark, folder, "polls")
     emitted = read_table(spark, folder, "emitted_lines")
     store = str(tmp_path / "emitted")
-    first = incremental.load_new_lines(spark, polls, emitted, store, fresh=True).count()
-    assert first == jobs.incremental_new_lines(spark, folder).count()
+    first = incremental.load_new_lines(spark, polls, emitted, store).count()
+    assert first == jobs.incremental_new_lines(spark, folder, str(tmp_path / "other")).count()
+    assert jobs.incremental_new_lines(spark, folder, str(tmp_path / "other")).count() == 0
     assert incremental.load_new_lines(spark, polls, emitted, store).count() == 0
 
 

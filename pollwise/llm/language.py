@@ -90,17 +90,17 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     for name in languages:
         share = F.when(F.col("lang") == name, F.lit(sample / len(languages) / counts[name])).otherwise(share)
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    found = chosen.mapInArrow(_vectors, "lang string, features binary").toArrow()
-    table = sorted(zip(found["lang"].to_pylist(), found["features"].to_pylist(), strict=True))
+    found = chosen.mapInArrow(_vectors, "lang string, features binary").toArrow().sort_by([("lang", "ascending"), ("features", "ascending")])
     codes = codewords(len(languages))
-    matrix = np.ones((len(table), BUCKETS + 1), np.float32)
-    for row, (_, vector) in zip(matrix, table, strict=True):
-        row[:-1] = np.frombuffer(vector, np.float16)
-    targets = codes[[languages.index(x) for x, _ in table]].astype(np.float32)
-    products = (matrix @ matrix.T).astype(np.float64)
-    products[np.diag_indices(len(table))] += 0.05
-    solved = np.linalg.solve(products, targets)
-    classifiers = matrix.T @ solved.astype(np.float32)
+    targets = codes[[languages.index(x) for x in found["lang"].to_pylist()]].astype(np.float32)
+    matrix = np.ones((found.num_rows, BUCKETS + 1), np.float32)
+    for row, vector in zip(matrix, found["features"], strict=True):
+        row[:-1] = np.frombuffer(vector.as_buffer(), np.float16)
+    del found
+    products = matrix @ matrix.T
+    products[np.diag_indices(len(products))] += np.float32(0.05)
+    classifiers = matrix.T @ np.linalg.solve(products, targets)
+    del products
     error = np.mean((matrix @ classifiers - targets) ** 2, axis=0)
     weights = 1 / (error + 0.01)
     return LanguageModel(languages, codes, classifiers.astype(np.float32), weights / max(weights.sum(), 1e-9))

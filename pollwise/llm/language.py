@@ -75,6 +75,23 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["lang", "features"])
 
 
+def _ridge(matrix: np.ndarray, targets: np.ndarray, penalty: float = 0.05, steps: int = 150) -> np.ndarray:
+    """Least squares with a penalty on large weights, by conjugate gradients, which need no other matrix."""
+    weights = np.zeros((matrix.shape[1], targets.shape[1]), np.float32)
+    rest = matrix.T @ targets
+    way, size = rest.copy(), (rest**2).sum(0)
+    for _ in range(steps):
+        if size.max(initial=0) < 1e-6:
+            break
+        bent = matrix.T @ (matrix @ way) + np.float32(penalty) * way
+        step = size / np.maximum((way * bent).sum(0), 1e-12)
+        weights += step * way
+        rest -= step * bent
+        after = (rest**2).sum(0)
+        way, size = rest + after / np.maximum(size, 1e-12) * way, after
+    return weights
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 4000) -> LanguageModel:
     """Fit the bit classifiers on about ``sample`` texts, the same number for each language.
 
@@ -97,10 +114,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     for row, vector in zip(matrix, found["features"], strict=True):
         row[:-1] = np.frombuffer(vector.as_buffer(), np.float16)
     del found
-    products = matrix @ matrix.T
-    products[np.diag_indices(len(products))] += np.float32(0.05)
-    classifiers = matrix.T @ np.linalg.solve(products, targets)
-    del products
+    classifiers = _ridge(matrix, targets)
     error = np.mean((matrix @ classifiers - targets) ** 2, axis=0)
     weights = 1 / (error + 0.01)
     return LanguageModel(languages, codes, classifiers.astype(np.float32), weights / max(weights.sum(), 1e-9))

@@ -38,8 +38,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    return _without(docs, minhash.near_duplicates(docs).where("not kept"))
+    """Keep one document, the one with the smallest id, of each group of near duplicates.
+
+    Rows that repeat both id and text become one; rows without an id all stay.
+    """
+    kept = _without(docs, minhash.near_duplicates(docs).where("not kept"))
+    repeated = saved(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    repeated = narrow(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*COLUMNS).unionByName(once.select(*COLUMNS))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

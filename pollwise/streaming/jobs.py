@@ -13,9 +13,6 @@ restart, and late polls are never dropped.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,12 +23,14 @@ from pollwise.operators import followers, run_reports, runs, sessions
 from pollwise.operators.runs import POLL_KEY, RunPlan
 from pollwise.plans.landing import usable
 from pollwise.sources import lakehouse
-from pollwise.streaming.keyed import KeyedStore, bucket_of, keyed_recompute, read_appended, read_changes, store_schema, write_changes
+from pollwise.streaming.follower import FOLLOWED, follow_runs
+from pollwise.streaming.keyed import KeyedStore, keyed_recompute, read_appended, read_changes, store_schema, write_changes
 
 DEFAULT_INTERVAL = "10 seconds"
 # A missing poll number is taken as lost once the poll that follows it has
-# been stored this long (processing time); polls land at most a few hours late.
+# waited this long (processing time); polls land at most a few hours late.
 DEFAULT_GAP_WAIT_SECONDS = 6 * 3600
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -304,79 +303,6 @@ def stream_session_logs(
 
 # --- run events --------------------------------------------------------------------
 
-EVENTS_OUT = schemas.RUN_EVENTS + ", load string"
-# The event output is partitioned by the run's hash bucket, like the store.
-EVENTS_STORED = EVENTS_OUT + ", bucket int"
-
-
-def settled_polls(polls: DataFrame, gap_wait_seconds: int, final: bool) -> DataFrame:
-    """Per run, the highest ``poll_seq`` whose events can no longer change.
-
-    A poll is settled when every poll number below it has been stored, or
-    each missing number has been waited for: the first poll after the gap
-    was stored more than ``gap_wait_seconds`` ago.  Waiting is measured in
-    processing time, so it holds for any arrival order.  With ``final`` the
-    input is complete and every poll is settled.
-    """
-    facts = polls.select(*POLL_KEY, "stored_at").dropDuplicates(POLL_KEY)
-    if final:
-        return facts.groupBy(*RUN).agg(F.max("poll_seq").alias("settled_seq"))
-    # A poll follows a gap when the number just below it was never stored;
-    # the run is settled up to (not including) its first such poll still waited for.
-    stored = facts.select(*RUN, (F.col("poll_seq") + 1).alias("poll_seq"))
-    waited = F.unix_micros(F.col("stored_at")) + F.lit(gap_wait_seconds * 1_000_000) < F.unix_micros(F.current_timestamp())
-    first_open = (
-        facts.where((F.col("poll_seq") > 1) & ~waited)
-        .join(stored, POLL_KEY, "left_anti")
-        .groupBy(*RUN)
-        .agg(F.min("poll_seq").alias("_first_open"))
-    )
-    return (
-        facts.join(first_open, RUN, "left")
-        .where(F.col("_first_open").isNull() | (F.col("poll_seq") < F.col("_first_open")))
-        .groupBy(*RUN)
-        .agg(F.max("poll_seq").alias("settled_seq"))
-    )
-
-
-def emit_settled(
-    polls: DataFrame, emitted: DataFrame, out: str, load: str, gap_wait_seconds: int, final: bool
-) -> None:
-    """Append the settled events of ``polls``' runs not emitted yet, tagged ``load``.
-
-    ``emitted`` holds the events written by earlier loads.  A load replayed
-    after a failure appends the same rows again; readers keep one of each.
-    """
-    events = RunPlan(polls).events()
-    settled = settled_polls(polls, gap_wait_seconds, final)
-    done = emitted.groupBy(*RUN).agg(F.max("event_seq").alias("_done"))
-    new = (
-        events.join(settled, RUN)
-        .where(F.col("poll_seq") <= F.col("settled_seq"))
-        .join(done, RUN, "left")
-        .where(F.col("_done").isNull() | (F.col("event_seq") > F.col("_done")))
-        .drop("settled_seq", "_done")
-    )
-    (
-        new.withColumn("load", F.lit(load))
-        .withColumn("bucket", bucket_of(RUN))
-        .repartition("bucket")
-        .write.mode("append")
-        .partitionBy("bucket")
-        .parquet(out)
-    )
-
-
-def _emitted(spark: SparkSession, out: str, except_load: str, touched: DataFrame | None = None) -> DataFrame:
-    """Events written by loads other than ``except_load`` (of the touched runs only)."""
-    try:
-        events = spark.read.schema(EVENTS_STORED).parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], EVENTS_OUT)
-    if touched is not None:
-        events = events.join(touched, [*RUN, "bucket"], "left_semi")
-    return events.where(F.col("load") != except_load).drop("bucket")
-
 
 def stream_run_events(
     spark: SparkSession,
@@ -387,40 +313,54 @@ def stream_run_events(
     max_files: int | None = None,
     gap_wait_seconds: int = DEFAULT_GAP_WAIT_SECONDS,
 ) -> StreamingQuery:
-    """Emit each run's events once, in order, as soon as they are settled.
+    """Append each run's events once, in order, to a table under ``root``.
 
-    Per micro-batch, the touched runs' events are recomputed from the bronze
-    store and the settled ones not written before are appended.  A run's
-    status event comes last; its later polls produce nothing.
+    Progress is kept as checkpointed state per run (see ``follower``), so a restart goes on where the
+    stream stopped. After a restart, and with ``available_now``, runs held back by a missing poll are
+    looked at when a poll file lands; otherwise also while nothing lands.
     """
-    store = polls_store(root)
-    out = f"{root}/run_events"
+    polls = stream_polls(spark, source, max_files).where(usable())
+    events = follow_runs(polls, gap_wait_seconds)
+    writer = events.writeStream.format("parquet").partitionBy("late").option("checkpointLocation", f"{root}/checkpoints/run_events")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    # The state needs RocksDB. Batches without new files only wake timers, and would keep a finite run going for ever.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(not available_now).lower(),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return writer.start(f"{root}/run_events")  # a started stream keeps the settings it began with
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("stored_at", F.current_timestamp()).persist()
-        _, touched = store.add(batch, batch_id)
-        touched = touched.persist()
-        polls = store.rows_of(touched, store_schema(batch)).persist()
-        load = f"b{batch_id:012d}"
-        emitted = _emitted(spark, out, load, touched)
-        emit_settled(polls, emitted, out, load, gap_wait_seconds, final=False)
-        for df in (polls, touched, batch):
-            df.unpersist()
 
-    stream = read_stream(spark, source, schemas.POLLS, max_files).where(usable())
-    return _start(stream, handle, f"{root}/checkpoints/run_events", available_now, interval)
+def finish_run_events(spark: SparkSession, source: str, root: str) -> None:
+    """Declare the input complete: count every missing poll as lost and emit what waited behind it.
 
+    Call it when ``stream_run_events`` has stopped. It adds a file without rows to ``source``, because
+    a restarted stream only wakes held runs when there is a new file.
+    """
+    spark.createDataFrame([], schemas.POLLS).write.mode("append").parquet(source)
+    query = stream_run_events(spark, source, root, available_now=True, gap_wait_seconds=0)
+    query.awaitTermination()
 
-def finish_run_events(spark: SparkSession, root: str) -> None:
-    """Declare the input complete: emit every event still held back by a gap."""
-    polls = read_polls_bronze(spark, root)
-    load = f"final-{uuid.uuid4().hex}"
-    emit_settled(polls, _emitted(spark, f"{root}/run_events", load), f"{root}/run_events", load, 0, True)
+
+def _followed(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(FOLLOWED).parquet(f"{root}/run_events")
 
 
 def read_run_events(spark: SparkSession, root: str) -> DataFrame:
-    """Every event written so far, each once."""
-    return spark.read.schema(EVENTS_STORED).parquet(f"{root}/run_events").drop("load", "bucket").distinct()
+    """Every event written so far."""
+    return _followed(spark, root).where("not late").drop("late")
+
+
+def read_late_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and end statuses of polls that landed after they had been counted as lost."""
+    return _followed(spark, root).where("late").drop("late", "event_seq").distinct()
 
 
 def read_new_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -172,11 +172,11 @@ def run_log_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def failed_run_tails(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     plan = _plan(spark, folder)
-    return run_reports.failed_run_tails(plan, plan.outcomes(), plan.log_events(), k)
+    return run_reports.failed_run_tails(plan, plan.outcomes(), k)
 
 
 def search_run_lines(spark: SparkSession, folder: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
-    return run_reports.search_run_lines(_plan(spark, folder).log_events(), needle)
+    return run_reports.search_run_lines(_plan(spark, folder), needle)
 
 
 # --- polls: approximate summaries and samples --------------------------------

@@ -25,7 +25,8 @@ FAILING = ["failed", "error"]
 
 def early_templates(plan: RunPlan, k: int = EARLY_EVENTS) -> DataFrame:
     """Distinct templates among each run's first ``k`` log events."""
-    early = plan.log_events().where((F.col("event_seq") <= k) & F.col("line").isNotNull())
+    place = F.row_number().over(Window.partitionBy(*RUN).orderBy("poll_seq", "pos", "line"))
+    early = plan.first_seen.withColumn("_place", place).where(F.col("_place") <= k).where(F.col("line").isNotNull())
     return early.select(*RUN, line_template("line").alias("template")).distinct()
 
 

@@ -378,27 +378,32 @@ def run_log_text(events: DataFrame) -> DataFrame:
     )
 
 
-def failed_run_tails(plan: RunPlan, outcomes: DataFrame, events: DataFrame, k: int = 20) -> DataFrame:
-    """The last ``k`` log events of every failed or errored run.  Log events are
-    numbered 1..n within a run, so the tail is a filter, not a sort."""
+def failed_run_tails(plan: RunPlan, outcomes: DataFrame, k: int = 20) -> DataFrame:
+    """The last ``k`` log events of every failed or errored run.  Only the last
+    ``k`` lines of a run in each task are shuffled; event numbers follow from
+    the run's line count."""
     bad = outcomes.where(F.col("outcome").isin("failed", "error")).select(*RUN, "outcome")
-    logs = events.where("kind = 'log'").select(*RUN, "event_seq", "line")
+    last_first = Window.partitionBy(*RUN).orderBy(*[F.col(c).desc() for c in ["poll_seq", "pos", "line"]])
     return (
-        logs.join(plan.line_counts(), RUN)
-        .join(bad, RUN)
-        .withColumn("tail_pos", (F.col("n_lines") - F.col("event_seq") + 1).cast("int"))
+        plan.first_seen.join(bad, RUN)
+        .withColumn("tail_pos", F.row_number().over(last_first))
         .where(F.col("tail_pos") <= k)
-        .select(*RUN, "tail_pos", "event_seq", "line", "outcome")
+        .join(plan.line_counts(), RUN)
+        .select(*RUN, "tail_pos", (F.col("n_lines") - F.col("tail_pos") + 1).alias("event_seq"), "line", "outcome")
     )
 
 
-def search_run_lines(events: DataFrame, needle: str) -> DataFrame:
-    """Runs whose emitted log lines contain ``needle`` (exact code points)."""
-    hits = events.where((F.col("kind") == "log") & F.col("line").contains(F.lit(needle)))
-    return hits.groupBy(*RUN).agg(
-        F.count(F.lit(1)).alias("n_matches"),
-        F.min("event_seq").alias("first_event_seq"),
-        F.min_by("line", "event_seq").alias("first_line"),
+def search_run_lines(plan: RunPlan, needle: str) -> DataFrame:
+    """Runs whose emitted log lines contain ``needle`` (exact code points).  The
+    first match's event number is the count of the run's lines up to it."""
+    place = F.struct("poll_seq", "pos", "line")
+    hits = plan.first_seen.where(F.col("line").contains(F.lit(needle)))
+    hits = hits.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n_matches"), F.min(place).alias("_first"))
+    return (
+        plan.first_seen.join(hits, RUN)
+        .where(place <= F.col("_first"))
+        .groupBy(*RUN)
+        .agg(F.first("n_matches").alias("n_matches"), F.count(F.lit(1)).alias("first_event_seq"), F.first("_first.line").alias("first_line"))
     )
 
 

@@ -52,12 +52,13 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, int
     return writer.start()
 
 
-def polls_store(root: str) -> KeyedStore:
-    return KeyedStore(f"{root}/bronze/polls", RUN, POLL_KEY)
+def polls_store(root: str, job: str) -> KeyedStore:
+    """The polls one job has taken in. Jobs number their batches separately, so each has its own store."""
+    return KeyedStore(f"{root}/bronze/polls/{job}", RUN, POLL_KEY)
 
 
-def events_store(root: str) -> KeyedStore:
-    return KeyedStore(f"{root}/bronze/trigger_events", RUN, ["event_id"])
+def events_store(root: str, job: str) -> KeyedStore:
+    return KeyedStore(f"{root}/bronze/trigger_events/{job}", RUN, ["event_id"])
 
 
 def records_store(root: str) -> KeyedStore:
@@ -76,7 +77,7 @@ def stream_polls_bronze(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Land polls into the bronze store; rows that cannot be keyed go to quarantine."""
-    store = polls_store(root)
+    store = polls_store(root, "landed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = usable()
@@ -90,22 +91,12 @@ def stream_polls_bronze(
     return _start(stream, handle, f"{root}/checkpoints/polls_bronze", available_now, interval)
 
 
-def read_polls_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """The distinct polls stored under ``root`` (with ``stored_at`` when the
-    storing job records it)."""
-    store = polls_store(root)
-    stored = spark.read.parquet(store.path)
-    with_time = "stored_at" in stored.columns
-    schema = schemas.POLLS + (", stored_at timestamp" if with_time else "")
-    return store.read(spark, store_schema(schema))
-
-
 def publish_polls_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Expose the bronze store as ``telemetry_bronze.polls_stream`` (files stay in place)."""
     lakehouse.create_layers(spark)
     name = f"{lakehouse.BRONZE}.polls_stream"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=polls_store(root).path, source="parquet")
+    spark.catalog.createTable(name, path=polls_store(root, "landed").path, source="parquet")
     spark.catalog.recoverPartitions(name)
     return spark.table(name).drop("bucket", "batch_id").dropDuplicates(POLL_KEY)
 
@@ -122,7 +113,7 @@ def stream_event_classes(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Classify each follower event once, when it first lands."""
-    store = events_store(root)
+    store = events_store(root, "event_classes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -154,7 +145,7 @@ def stream_trigger_event_handling(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep each followed run's result current as its events land."""
-    handler = keyed_recompute(events_store(root), followers.trigger_event_handling, f"{root}/event_handling")
+    handler = keyed_recompute(events_store(root, "event_handling"), followers.trigger_event_handling, f"{root}/event_handling")
     stream = read_stream(spark, source, schemas.TRIGGER_EVENTS, max_files)
     return _start(stream, handler, f"{root}/checkpoints/event_handling", available_now, interval)
 
@@ -167,7 +158,7 @@ def read_trigger_event_handling(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _poll_stream_job(spark, source, root, name, recompute, available_now, interval, max_files) -> StreamingQuery:
-    handler = keyed_recompute(polls_store(root), recompute, f"{root}/{name}")
+    handler = keyed_recompute(polls_store(root, name), recompute, f"{root}/{name}")
     stream = read_stream(spark, source, schemas.POLLS, max_files).where(usable())
     return _start(stream, handler, f"{root}/checkpoints/{name}", available_now, interval)
 
@@ -242,7 +233,7 @@ HOURLY = "window_start timestamp, n_polls bigint, n_log_errors bigint, n_status_
 
 def stream_poll_error_counts(spark, source, root, available_now=False, interval=DEFAULT_INTERVAL, max_files=None):
     """Count each distinct poll once, in its UTC hour, when it first lands."""
-    store = polls_store(root)
+    store = polls_store(root, "hourly_counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -378,7 +369,7 @@ def merge_run_outcomes(spark: SparkSession, polls: DataFrame, root: str, batch_n
     Only runs with polls in the batch are recomputed.  Merging a batch again
     adds no polls and recomputes the same rows, so it changes nothing.
     """
-    store = polls_store(root)
+    store = polls_store(root, "merged_outcomes")
     good = polls.where(usable())
     _, touched = store.add(good, batch_no)
     touched = touched.persist()

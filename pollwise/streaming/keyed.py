@@ -37,9 +37,12 @@ def bucket_of(keys: list[str], buckets: int = BUCKETS) -> Column:
 
 
 def read_store(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows stored at ``path``, or None while nothing has been stored there."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -50,13 +53,29 @@ def store_schema(df: DataFrame | str) -> str:
 
 
 class KeyedStore:
-    """Bronze rows of one stream, bucketed by ``keys`` and unique on ``row_key``."""
+    """Bronze rows of one stream, bucketed by ``keys`` and unique on ``row_key``.
+
+    The first write notes the number of buckets beside the store. It holds from then on, whatever
+    ``buckets`` says later, so that stored rows are always found in their bucket.
+    """
 
     def __init__(self, path: str, keys: list[str], row_key: list[str], buckets: int = BUCKETS):
         self.path = path
         self.keys = keys
         self.row_key = row_key
         self.buckets = buckets
+        self._noted = False
+
+    def _settle_buckets(self, spark: SparkSession) -> None:
+        if self._noted:
+            return
+        noted = read_store(spark, f"{self.path}-buckets", "buckets int")
+        found = noted.first() if noted is not None else None
+        if found:
+            self.buckets = found["buckets"]
+        else:
+            spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("append").parquet(f"{self.path}-buckets")
+        self._noted = True
 
     def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store the batch's rows not stored by an earlier batch.
@@ -64,9 +83,11 @@ class KeyedStore:
         Returns ``(fresh, touched)``: the rows new to the store, and the
         touched keys with their bucket.  Only rows of earlier batches count
         as stored, so a replayed batch returns the same rows again.  Rows are
-        clustered by bucket first, so a batch writes one file per bucket.
+        clustered by bucket first, so a batch writes few files per bucket; adaptive
+        execution splits a bucket too large for one task.
         """
         spark = batch.sparkSession
+        self._settle_buckets(spark)
         rows = (
             batch.dropDuplicates(self.row_key)
             .withColumn("bucket", bucket_of(self.keys, self.buckets))
@@ -77,7 +98,7 @@ class KeyedStore:
         if existing is not None:
             earlier = existing.where(F.col("batch_id") < batch_id).select(*self.row_key, "bucket")
             fresh = rows.join(earlier, [*self.row_key, "bucket"], "left_anti")
-        fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.path)
+        fresh.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.path)
         return fresh.drop("bucket", "batch_id"), rows.select(*self.keys, "bucket").distinct()
 
     def rows_of(self, touched: DataFrame, schema: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pollwise import RUN, schemas
 from pollwise.operators import runs
 from pollwise.operators.runs import POLL_KEY
 from pollwise.sources.tables import read_table
+from pollwise.streaming import jobs as streams
 from pollwise.streaming.keyed import KeyedStore, keyed_recompute, read_changes
 
 
@@ -24,3 +25,17 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
     assert diff(got, runs.run_outcomes(polls).collect()) == ""
     stored = store.read(spark, "workspace_id string, item_id string, run_id string, poll_seq bigint, bucket int, batch_id bigint")
     assert stored.count() == polls.select(*POLL_KEY).distinct().count()
+
+
+def test_jobs_under_one_root_and_a_changed_bucket_count(spark, tmp_path):
+    polls = read_table(spark, data_dir("sf0.001"), "polls")
+    polls.write.parquet(str(tmp_path / "landing"))
+    root = str(tmp_path / "out")
+    for job in (streams.stream_run_outcomes, streams.stream_poll_error_counts):
+        assert job(spark, str(tmp_path / "landing"), root, available_now=True).awaitTermination(120)
+    assert diff(streams.read_run_outcomes(spark, root).collect(), runs.run_outcomes(polls).collect()) == ""
+    counted = streams.read_poll_error_counts(spark, root).agg(F.sum("n_polls")).first()[0]
+    assert counted == polls.where("polled_at is not null").select(*POLL_KEY).distinct().count()
+    store = KeyedStore(streams.polls_store(root, "run_outcomes").path, RUN, POLL_KEY, buckets=7)
+    fresh, _ = store.add(polls, 1)  # every poll is stored already
+    assert fresh.count() == 0 and store.buckets == 64

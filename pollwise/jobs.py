@@ -271,7 +271,12 @@ def classify_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trigger_event_handling(spark: SparkSession, folder: str) -> DataFrame:
-    return followers.trigger_event_handling(read_table(spark, folder, "trigger_events"))
+    """Decide each followed run's result; the handled events are logged to
+    ``telemetry_silver.handled_events``."""
+    events = read_table(spark, folder, "trigger_events")
+    root = lakehouse.storage_root(spark, "trigger_event_handling", folder)
+    lakehouse.publish(spark, followers.handled_event_records(events), lakehouse.SILVER, "handled_events", root)
+    return followers.trigger_event_handling(events)
 
 
 def event_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:

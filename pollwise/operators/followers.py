@@ -92,6 +92,15 @@ def trigger_event_handling(events: DataFrame) -> DataFrame:
     return decide_runs(labelled)
 
 
+def handled_event_records(events: DataFrame) -> DataFrame:
+    """One log record per handled event: a run's events up to the one that decides its result."""
+    labelled = label_events(distinct_events(events)).select("event_id", *RUN, "emitted_at", "label", "line", "status")
+    order = F.struct("emitted_at", "event_id")
+    ends = labelled.where("label <> 'log'").groupBy(*RUN).agg(F.min(order).alias("_end"))
+    handled = labelled.join(ends, RUN, "left").where(F.col("_end").isNull() | (order <= F.col("_end")))
+    return render_messages(event_details(handled))
+
+
 def event_redelivery_report(events: DataFrame) -> DataFrame:
     """Per followed run: landed copies of events and log lines re-sent under
     new event ids (a line equal to an earlier log event's line).
@@ -133,28 +142,39 @@ ERROR = 40
 def render_messages(records: DataFrame) -> DataFrame:
     """Turn ``(source, source_id, kind, detail)`` rows into leveled records.
 
-    ``kind`` is ``submitted`` or ``rejected`` for a submission, or an event
-    label.  ``detail`` is the run id, log line or status.  ``other`` events
-    produce no record.
+    ``kind`` is ``submitted`` or ``rejected`` for a submission, an event label,
+    or ``step_failed`` for a setup step.  ``detail`` is the run id, log line,
+    status or the step's error.  ``other`` events produce no record.
     """
     level = (
         F.when(F.col("kind").isin("submitted", "log", "success"), F.lit(INFO))
-        .when(F.col("kind").isin("rejected", "failed", "empty"), F.lit(ERROR))
+        .when(F.col("kind").isin("rejected", "failed", "empty", "step_failed"), F.lit(ERROR))
     )
     detail = F.coalesce(F.col("detail"), F.lit("none"))
     message = (
         F.when(F.col("kind") == "log", F.col("detail"))
-        .when(F.col("kind") == "submitted", F.concat(F.lit("Job submitted; run id "), detail))
+        .when(F.col("kind") == "submitted", F.concat(F.lit("The service accepted the job as run "), detail))
         .when(F.col("kind") == "rejected", F.lit("Job submission returned no run id"))
-        .when(F.col("kind") == "success", F.lit("Job run completed successfully"))
+        .when(F.col("kind") == "success", F.lit("The run has finished without errors"))
         .when(F.col("kind") == "failed", F.concat(F.lit("Job run did not succeed; status "), detail))
         .when(F.col("kind") == "empty", F.lit("Job run ended without an event"))
+        .when(F.col("kind") == "step_failed", F.concat(F.lit("A setup step failed: "), detail))
     )
     return records.where(F.col("kind") != "other").select(
         "source", "source_id", "kind", level.cast("int").alias("level_no"), message.alias("message")
     )
 
 
+def event_details(classified: DataFrame) -> DataFrame:
+    """Labelled follower events as rows for ``render_messages``."""
+    return classified.select(
+        F.lit("event").alias("source"),
+        F.col("event_id").alias("source_id"),
+        F.col("label").alias("kind"),
+        F.when(F.col("label") == "log", F.col("line")).otherwise(F.col("status")).alias("detail"),
+    )
+
+
 def render_run_messages(validated: DataFrame, classified: DataFrame) -> DataFrame:
     """Leveled log records for submissions and follower events."""
     subs = validated.select(
@@ -163,10 +183,4 @@ def render_run_messages(validated: DataFrame, classified: DataFrame) -> DataFram
         F.when(F.col("accepted"), "submitted").otherwise("rejected").alias("kind"),
         F.col("run_id").alias("detail"),
     )
-    evs = classified.select(
-        F.lit("event").alias("source"),
-        F.col("event_id").alias("source_id"),
-        F.col("label").alias("kind"),
-        F.when(F.col("label") == "log", F.col("line")).otherwise(F.col("status")).alias("detail"),
-    )
-    return render_messages(subs.unionByName(evs))
+    return render_messages(subs.unionByName(event_details(classified)))

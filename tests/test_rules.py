@@ -79,6 +79,14 @@ def test_classify_and_decide(spark):
     assert decided["s"] == ("error", 10, 0, 0)
     assert decided["t"] == ("failed", 20, 0, 0)
     assert decided["u"] == ("running", None, 1, 1)
+    handled = followers.handled_event_records(events).select("source_id").collect()
+    assert {r["source_id"] for r in handled} == {0, 1, 10, 20, 21}  # event 2 decides run r, but has nothing to log
+
+
+def test_failed_setup_step(spark):
+    rows = spark.createDataFrame([("setup", 1, "step_failed", "no access")], "source string, source_id long, kind string, detail string")
+    record = followers.render_messages(rows).first()
+    assert record["level_no"] == 40 and "no access" in record["message"]
 
 
 def test_resolve_params(spark):

@@ -140,7 +140,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Copies count once, by a digest of their set. In each bucket of a band every set is compared
     with the bucket's first. What this leaves apart is compared group against group in blocks,
-    which tests each pair that shares a bucket without making a row for it.
+    which tests each pair that shares a bucket without making a row for it. Only pairs of sets that
+    stayed single are known to differ by then; the other members of a group are still to be compared.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = saved(rows.mapInArrow(_signatures(shingle), "doc_id long, n_shingles long, digest binary, bands array<long>"))
@@ -167,7 +168,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     grouped = members.join(labels, "node", "left").select("band", F.coalesce("component", "node").alias("label")).distinct()
     pairs = grouped.select("band", F.col("label").alias("a")).join(grouped.select("band", F.col("label").alias("b")), "band")
-    pairs = pairs.where("a < b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
+    single = narrow(saved(stars.join(labels, F.col("a") == F.col("node"), "left_anti").join(labels, F.col("b") == F.col("node"), "left_anti")))
+    pairs = pairs.where("a < b").select("a", "b").distinct().join(single, ["a", "b"], "left_anti")
     sizes = labels.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     places = labels.join(sizes, "component").select("node", "component", F.expr("pmod(xxhash64(node), blocks)").alias("block"))
     placed = sets.join(narrow(saved(places)), "node", "left")

@@ -6,7 +6,7 @@ import random
 import re
 
 from pollwise.llm.components import components
-from pollwise.llm.minhash import near_duplicates
+from pollwise.llm.minhash import band_hashes, near_duplicates, shingle_set
 
 
 def _brute_force(rows: list[tuple], size: int, percent: int) -> dict:
@@ -43,6 +43,23 @@ def test_equals_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _brute_force(rows, size, 80)
 
 
+def test_links_behind_the_first_of_every_bucket(spark):
+    words = [f"w{i}" for i in range(300)]
+
+    def edited(start: int, name: str) -> str:
+        return " ".join([*words[:start], *(f"{name}n{i}" for i in range(25)), *words[start + 25 :]])
+
+    texts = {i: edited(30 + 6 * i, f"d{i}") for i in range(40)} | {50: " ".join(words), 60: edited(0, "last")}
+    buckets = {key: band_hashes(shingle_set(text, 5)) for key, text in texts.items()}
+    firsts = [min(key for key in texts if buckets[key][i] == band) for i, band in enumerate(buckets[60])]
+    shared = [first for first, a, b in zip(firsts, buckets[50], buckets[60], strict=True) if a == b]
+    assert shared and max(shared) < 50 and 0 in firsts  # 50 is the only text similar to 60, and never the first
+    rows = list(texts.items())
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _brute_force(rows, 5, 80)
+    assert {r.component_id for r in found} == {0}
+
+
 def test_odd_rows(spark, odd_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()

@@ -95,18 +95,19 @@ def _ridge(matrix: np.ndarray, targets: np.ndarray, penalty: float = 0.05, steps
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 4000) -> LanguageModel:
     """Fit the bit classifiers on about ``sample`` texts, the same number for each language.
 
-    Texts are chosen by a hash of the text, so the choice doesn't depend on order. Rows with a null
+    Texts are chosen by a hash of the text, so the choice doesn't depend on order, and copies of a text
+    in one language count once. Rows with a null
     text or language are left out. Only the sample's features, 8 KB a text, reach the driver.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    counts = {x["lang"]: x["count"] for x in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna().withColumn("hash", F.xxhash64("text"))
+    counts = {x["lang"]: x["count"] for x in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.ones((0, 0)), np.ones((BUCKETS + 1, 0)), np.ones(0))
     share = F.lit(0.0)
     for name in languages:
         share = F.when(F.col("lang") == name, F.lit(sample / len(languages) / counts[name])).otherwise(share)
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    chosen = rows.where(F.pmod("hash", F.lit(1_000_003)) < share * 1_000_003).dropDuplicates(["lang", "hash"]).select("lang", "text")
     found = chosen.mapInArrow(_vectors, "lang string, features binary").toArrow().sort_by([("lang", "ascending"), ("features", "ascending")])
     codes = codewords(len(languages))
     targets = codes[[languages.index(x) for x in found["lang"].to_pylist()]].astype(np.float32)

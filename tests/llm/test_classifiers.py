@@ -52,3 +52,10 @@ def test_toxicity_of_unseen_misspellings(spark, odd_docs):
     assert len(odd) == odd_docs.count() and all(0 <= r.score <= 1 for r in odd)
     assert {r.score for r in odd if r.doc_id in (0, 1, 2, 3)} == {0.0}
     assert fit_toxicity(docs.limit(0), docs.limit(0)).score("any text") <= 0.7
+
+
+def test_copies_of_a_text_count_once_in_the_sample(spark):
+    rows = [("aa", f"alpha beta gamma {i}") for i in range(20)] + [("zz", f"zu zwei zorn {i}") for i in range(20)] + [("zz", "zu zorn")] * 5000
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string"), sample=40)
+    docs = spark.createDataFrame([(1, "alpha gamma"), (2, "zwei zorn")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()} == {1: "aa", 2: "zz"}

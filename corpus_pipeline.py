@@ -29,10 +29,13 @@ def _small_batches(spark: SparkSession) -> None:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter or text, which have no language.
 
-    The others get the predicted language where ``lang`` is missing.
+    The others get the predicted language where ``lang`` is missing. If no document names a language,
+    there is none to predict and ``lang`` stays null.
     """
     _small_batches(spark)
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]")).select(*COLUMNS)
     found = docs.withColumn("found", language.language_of(F.col("text"), model)).where("found.lang_pred != 'und'")
     return found.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(*COLUMNS)
 

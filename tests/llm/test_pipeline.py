@@ -37,6 +37,11 @@ def test_language_drops_only_texts_without_letters(spark, folder):
     assert [row.doc_id for row in corpus_pipeline.known_language(spark, docs, folder).collect()] == [1]
 
 
+def test_texts_stay_when_no_language_is_known(spark, folder):
+    docs = _docs(spark, [(1, "plain words"), (2, "12 + 30"), (3, None), (4, "漢字")]).selectExpr("doc_id", "text", "string(null) as lang", "source", "n_chars")
+    assert sorted((row.doc_id, row.lang) for row in corpus_pipeline.known_language(spark, docs, folder).collect()) == [(1, None), (4, None)]
+
+
 def test_one_document_of_a_group_stays(spark, folder):
     words = [f"w{i}" for i in range(200)]
     near = " ".join([*words[:-1], "other"])

@@ -87,13 +87,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     ``benchmark`` has the columns item_id and text. A passage is any run of ten words of an item;
     an item with fewer words is one passage. Returns (doc_id, n_words, n_hit, items,
     contaminated), one row for each input row: ``items`` are the ids, as sorted text, of all items
-    with a passage in the document. Null and wordless texts have no words and no hits, on either
+    with a passage in the document. Passages of an item without an id count as hits, but ``items``
+    can't name it. Null and wordless texts have no words and no hits, on either
     side. Rows that repeat an id are judged by their own texts. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("item_words"))
-    items = saved(items.where("size(item_words) > 0").distinct())
+    items = items.where("size(item_words) > 0").distinct()
+    items = saved(items.withColumn("key", F.xxhash64(F.isnull("item"), "item", "item_words")))
     short = [x[0] for x in items.select(F.size("item_words")).where(F.size("item_words") < WINDOW).distinct().collect()]
 
     def marks(of: Column) -> Column:
@@ -104,12 +106,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         table = table.select(*keep, F.explode(_bound(text, marks)).alias("mark"))
         return table.select(*keep, F.shiftright("mark", 32).alias("hash"), F.col("mark").bitwiseAND(2**31 - 1).cast("int").alias("at"))
 
-    known = marked(items, F.col("item_words"), "item").withColumnRenamed("at", "item_at")
+    known = marked(items, F.col("item_words"), "key").withColumnRenamed("at", "item_at")
     found = marked(rows, words(F.col("text")), "row").join(narrow(saved(known)), "hash")
-    found = saved(found.select("row", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    found = saved(found.select("row", "key", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     suspects = rows.join(narrow(saved(found.select("row").distinct())), "row").select("row", words(F.col("text")).alias("doc_words"))
-    aligned = found.join(suspects.dropDuplicates(["row"]), "row").join(items, "item")
+    aligned = found.join(suspects.dropDuplicates(["row"]), "row").join(items, "key")
     window = F.least(F.size("item_words"), F.lit(WINDOW))
     starts = _spans(F.col("item_words"), F.col("doc_words"), F.col("shift"), window)
     spans = F.transform(starts, lambda x: F.struct(x.alias("start"), window.alias("size")))

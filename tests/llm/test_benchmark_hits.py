@@ -52,3 +52,11 @@ def test_odd_rows(spark, odd_docs):
     assert [r.doc_id for r in found if r.contaminated] == [5]
     assert not any(r.contaminated for r in benchmark_hits(odd_docs, items.limit(0)).collect())
     assert benchmark_hits(odd_docs.limit(0), items).collect() == []
+
+
+def test_items_without_an_id_count(spark):
+    passage = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([(None, passage), ("b", "a short item")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"so {passage} end"), (2, f"{passage} a short item"), (3, "other")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_hit, r["items"], r.contaminated) for r in benchmark_hits(docs, items).collect()}
+    assert found == {1: (10, [], True), 2: (13, ["b"], True), 3: (0, [], False)}

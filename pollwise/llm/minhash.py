@@ -25,8 +25,8 @@ from pollwise.llm.hashing import mix, shingle_hashes, word_hashes
 #: other in all bands once in 130,000 times, sets that share half of them meet in one of five.
 ROWS, BANDS = 8, 64
 PERMUTATIONS = ROWS * BANDS // 2
-#: Documents of one component that are compared with others together.
-BLOCK = 64
+#: Most sets, and most bytes of them, that a block of sets compared together holds on average.
+BLOCK, BLOCK_BYTES = 256, 1 << 18
 
 
 @cache
@@ -113,22 +113,60 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int)
 def _linked(percent: int):
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                sets = [[np.frombuffer(x.as_buffer(), np.uint64) for x in side.values] for side in (left, right)]
-                keep.append(bool(similar_pairs(*sets, percent).any()))
+            sides = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(side)] for side in ("left", "right")]
+            keep = [bool(similar_pairs([left], [right], percent).any()) for left, right in zip(*sides, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return confirmed
 
 
-def _confirm(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs of groups (a, b) of which some member of one is similar to some of the other."""
-    sides = [groups.select(F.col("label").alias(key), F.col("sets").alias(side)) for key, side in (("a", "left"), ("b", "right"))]
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs (a, b) whose sets are similar."""
+    sides = [sets.select(F.col("node").alias(key), F.col("shingles").alias(side)) for key, side in (("a", "left"), ("b", "right"))]
     joined = pairs.join(sides[0], "a").join(sides[1], "b")
     return joined.select("a", "b", "left", "right").mapInArrow(_linked(percent), "a long, b long")
 
 
+def _merged(percent: int):
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+                sides = [(np.array(side["labels"].as_py(), np.int64), [np.frombuffer(x.as_buffer(), np.uint64) for x in side["sets"].values]) for side in (left, right)]
+                (low, some), (high, others) = sides
+                similar, most, least = similar_pairs(some, others, percent), np.iinfo(np.int64).max, low
+                while True:  # pass the least label along the links until nothing changes
+                    across = np.minimum(high, np.where(similar, least[:, None], most).min(0))
+                    after = np.minimum(least, np.where(similar, across, most).min(1))
+                    if np.array_equal(after, least):
+                        break
+                    least = after
+                pairs = np.unique(np.stack([np.concatenate([least, across]), np.concatenate([low, high])]), axis=1)
+                pairs = pairs[:, pairs[0] != pairs[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return linked
+
+
+def open_blocks(members: DataFrame, labels: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks of sets, and the pairs of blocks that hold every pair of sets still to be compared.
+
+    Takes the (band, node) of each bucket, the (node, component) found by comparing each bucket with its
+    first set, and the (node, bytes) of each set. Sets of one component share blocks. So do single sets
+    that meet the same least set, as those of one template do. Returns (node, label, block) and (p, q).
+    """
+    named = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    buckets = named.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    left = saved(named.join(buckets.where("n > 2 and low != high").select("band", "first"), "band").select("band", "node", "component", "label", "first"))
+    nodes = left.groupBy("node", "label", F.isnull("component").alias("single")).agg(F.min("first").alias("first"))
+    nodes = nodes.join(sizes, "node").withColumn("key", F.when(F.col("single"), F.col("first")).otherwise(F.col("label")))
+    parts = nodes.groupBy("single", "key").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("parts"))
+    block = F.struct("single", "key", F.expr("pmod(xxhash64(node), parts)").alias("part"))
+    placed = saved(nodes.join(parts, ["single", "key"]).select("node", "label", block.alias("block")))
+    held = saved(left.select("band", "node").join(narrow(placed), "node").select("band", "block").distinct())
+    pairs = held.select("band", F.col("block").alias("p")).join(held.select("band", F.col("block").alias("q")), "band")
+    return placed, pairs.where("p <= q and (p.single or q.single or p.key != q.key)").select("p", "q").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` of their union or more.
 
@@ -139,9 +177,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component is null and they are kept. Columns other than the two named are ignored.
 
     Copies count once, by a digest of their set. In each bucket of a band every set is compared
-    with the bucket's first. What this leaves apart is compared group against group in blocks,
-    which tests each pair that shares a bucket without making a row for it. Only pairs of sets that
-    stayed single are known to differ by then; the other members of a group are still to be compared.
+    with the bucket's first. Buckets that this leaves apart are compared block against block, which
+    tests each pair that shares a bucket without making a row for it.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = saved(rows.mapInArrow(_signatures(shingle), "doc_id long, n_shingles long, digest binary, bands array<long>"))
@@ -162,21 +199,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     first = members.groupBy("band").agg(F.min("node").alias("a"))
     stars = members.join(first, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
-    alone = sets.select(F.col("node").alias("label"), F.array("shingles").alias("sets"))
-    links = saved(_confirm(stars, alone, percent))
+    links = saved(_confirm(stars, sets, percent))
     labels = saved(components(links))
 
-    grouped = members.join(labels, "node", "left").select("band", F.coalesce("component", "node").alias("label")).distinct()
-    pairs = grouped.select("band", F.col("label").alias("a")).join(grouped.select("band", F.col("label").alias("b")), "band")
-    single = narrow(saved(stars.join(labels, F.col("a") == F.col("node"), "left_anti").join(labels, F.col("b") == F.col("node"), "left_anti")))
-    pairs = pairs.where("a < b").select("a", "b").distinct().join(single, ["a", "b"], "left_anti")
-    sizes = labels.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    places = labels.join(sizes, "component").select("node", "component", F.expr("pmod(xxhash64(node), blocks)").alias("block"))
-    placed = sets.join(narrow(saved(places)), "node", "left")
-    blocks = saved(
-        placed.groupBy(F.coalesce("component", "node").alias("label"), F.coalesce("block", F.lit(0)).alias("block")).agg(F.collect_list("shingles").alias("sets"))
-    )
-    merged = _confirm(pairs, blocks, percent)
+    placed, pairs = open_blocks(members, labels, sets.select("node", F.length("shingles").alias("bytes")))
+    blocks = sets.join(narrow(placed), "node").groupBy("block").agg(F.collect_list(F.struct("label", "shingles")).alias("held"))
+    blocks = saved(blocks.select("block", F.struct(F.col("held.label").alias("labels"), F.col("held.shingles").alias("sets")).alias("side")))
+    sides = [blocks.select(F.col("block").alias(key), F.col("side").alias(side)) for key, side in (("p", "left"), ("q", "right"))]
+    merged = saved(pairs).join(sides[0], "p").join(sides[1], "q").select("left", "right").mapInArrow(_merged(percent), "a long, b long")
     upper = components(saved(merged.distinct()))
 
     upper = upper.select(F.col("node").alias("component"), F.col("component").alias("top"))

@@ -6,7 +6,7 @@ import random
 import re
 
 from pollwise.llm.components import components
-from pollwise.llm.minhash import band_hashes, near_duplicates, shingle_set
+from pollwise.llm.minhash import band_hashes, near_duplicates, open_blocks, shingle_set
 
 
 def _brute_force(rows: list[tuple], size: int, percent: int) -> dict:
@@ -60,6 +60,16 @@ def test_links_behind_the_first_of_every_bucket(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_a_full_bucket_makes_few_pairs(spark):
+    members = spark.range(2000).selectExpr("id % 2 as band", "id as node")
+    labels = spark.createDataFrame([(0, 0), (2, 0)], "node long, component long")
+    placed, pairs = open_blocks(members, labels, members.selectExpr("node", "8 as bytes"))
+    block = {row.node: row.block for row in placed.collect()}
+    found = {(row.p, row.q) for row in pairs.collect()}
+    assert len(found) < 50
+    assert all((block[a], block[b]) in found or (block[b], block[a]) in found for a in range(2000) for b in range(a % 2, a, 2) if (a, b) != (2, 0))
+
+
 def test_odd_rows(spark, odd_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()

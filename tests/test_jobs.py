@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import normalize
-from conftest import data_dir
+from landed import data_dir
 from pollwise import RUN, jobs
 from pollwise.operators import run_reports
 from pollwise.operators.runs import RunPlan

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import diff
-from conftest import data_dir
+from landed import data_dir
 from pollwise import RUN, schemas
 from pollwise.operators import runs
 from pollwise.operators.runs import POLL_KEY

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed import data_dir
 from pollwise import RUN
 from pollwise.operators import learned
 from pollwise.operators.run_reports import run_starts

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_rows
-from conftest import data_dir
+from landed import data_dir
 from pollwise import jobs
 from pollwise.operators.duckdb_sql import QUERIES
 

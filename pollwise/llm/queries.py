@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwise.llm import decontamination, language, minhash, pieces, ring, secret_scan, toxicity, url_rules, warc
+from pollwise.llm import clusters, decontamination, language, middles, minhash, pieces, ring, secret_scan, toxicity, url_rules, warc
 from pollwise.llm.frames import shared_folder
 
 #: Rules for page URLs: host, path, action.
@@ -104,3 +104,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     found = language.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle text and check that its original can be rebuilt."""
+    return middles.middle_digests(middles.middle_pieces(_table(spark, folder, "documents")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids in ten rounds."""
+    return clusters.cluster_vectors(_table(spark, folder, "embeddings"), k=8, rounds=10)

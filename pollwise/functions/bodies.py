@@ -23,19 +23,24 @@ def _col(c: Column | str) -> Column:
 def is_object(body: Column | str) -> Column:
     """True when the whole text is one valid JSON object (NULL text is not one).
 
-    The key parser stops at the closing brace and takes single quotes, so text
-    after the object and single-quoted strings are ruled out separately.
+    Spark's parsers stop at the end of the first value. Inside an object, text after the value can only be
+    more fields, and inside an array only more elements, so a text that is alone in both is whole.
     """
     text = _col(body)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    strict = F.from_json(text, "_corrupt_record string", {"allowSingleQuotes": "false"})
-    valid = F.json_object_keys(text).isNotNull() & alone & strict.getField("_corrupt_record").isNull()
-    return F.coalesce(valid, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_object = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"end":0}')), "end int", strict).getField("end") == 0
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & in_object & in_array, F.lit(False))
+
+
+def _names(body: Column, key: str) -> Column:
+    """True when the object at the start of the text holds ``key``."""
+    return F.coalesce(F.array_contains(F.json_object_keys(body), key), F.lit(False))
 
 
 def has_key(body: Column | str, key: str) -> Column:
-    """True when the text is a JSON object holding ``key`` (any value)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(_col(body)), key), F.lit(False))
+    """True when the whole text is a JSON object holding ``key`` (any value)."""
+    return is_object(body) & _names(_col(body), key)
 
 
 def http_failed(code: Column | str) -> Column:
@@ -53,7 +58,7 @@ def log_error(log_http: Column | str = "log_http", log_body: Column | str = "log
     """The log fetch failed or returned an unusable body.  A body without
     ``value`` is fine (no lines); ``value`` null or not an array is not."""
     body = _col(log_body)
-    bad_value = has_key(body, "value") & log_values(body).isNull()
+    bad_value = _names(body, "value") & log_values(body).isNull()
     return http_failed(log_http) | ~is_object(body) | bad_value
 
 

@@ -16,7 +16,7 @@ from pollwise.functions import bodies
 def event_label(body: str = "body") -> F.Column:
     """The completion handler's reading of one event body."""
     return (
-        F.when(F.col(body).isNull() | (F.size(F.json_object_keys(body)) == 0), "empty")
+        F.when(F.col(body).isNull() | (bodies.is_object(body) & (F.size(F.json_object_keys(body)) == 0)), "empty")
         .when(bodies.has_key(body, "log"), "log")
         .when(bodies.has_key(body, "status") & (bodies.string_field(body, "status") == "Completed"), "success")
         .when(bodies.has_key(body, "status"), "failed")

@@ -64,7 +64,7 @@ def flag_polls(polls: DataFrame) -> DataFrame:
     """Add ``log_error``, ``status_error``, ``status``, ``is_terminal``,
     ``stops`` (error or terminal) and ``n_values`` (snapshot size) per row.
     Rows whose poll number is missing or out of range have no place in a run and are left out."""
-    placed = polls.where((F.col("poll_seq") >= 0) & (F.col("poll_seq") < MAX_PACKED_POLL_SEQ))
+    placed = polls.where((F.col("poll_seq") >= 1) & (F.col("poll_seq") < MAX_PACKED_POLL_SEQ))
     return (
         placed.withColumn("log_error", bodies.log_error("log_http", "log_body"))
         .withColumn("status_error", bodies.status_error("log_error", "status_http", "status_body"))

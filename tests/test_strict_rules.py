@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pollwise import schemas
 from pollwise.functions import bodies
-from pollwise.operators import runs
+from pollwise.operators import followers, runs, sessions, submissions
 from pollwise.sources import lakehouse
 
 POLL = "workspace_id string, item_id string, run_id string, poll_seq long, request_id string, polled_at timestamp, ingested_at timestamp, log_http int, log_body string, status_http int, status_body string"
@@ -13,15 +14,26 @@ POLL = "workspace_id string, item_id string, run_id string, poll_seq long, reque
 
 @pytest.mark.parametrize(
     ("text", "valid"),
-    [("{}", True), (' {"a": "it\'s", "a": 1} \n', True), ('{"a":1} trailing', False), ("{\'a\':1}", False), ('{"a":\'b\'}', False), ('{"a":1},{"b":2}', False), ("[]", False), ('{"a":', False), (None, False)],
+    [("{}", True), (' {"a": "it\'s", "a": 1} \n', True), ('{"a":1} trailing', False), ("{\'a\':1}", False), ('{"a":\'b\'}', False), ('{"a":1},{"b":2}', False), ("[]", False), ('{"a":', False), (None, False)]
+    + [('{},"z":1', False), ("{}],[{}", False), ('{"a":NaN}', False), ('{"a":"x\ty"}', False), ("", False), (" ", False), ('{},"end":0} {', False)],
 )
 def test_only_one_whole_valid_object_counts(spark, text, valid):
     df = spark.createDataFrame([(text,)], "body string")
     assert df.select(bodies.is_object("body")).first()[0] is valid
 
 
+@pytest.mark.parametrize("junk", ['{"id":"r","status":"Completed","tenant_id":"t"} junk', "{'id':'r','status':'Completed','tenant_id':'t'}", "{} junk"])
+def test_text_that_is_not_json_names_no_run_status_or_tenant(spark, junk):
+    submitted = spark.createDataFrame([(1, "w", "i", "RunNotebook", None, junk)], schemas.SUBMISSIONS)
+    assert submissions.validate_submissions(submitted).select("run_id", "accepted").first() == (None, False)
+    events = spark.createDataFrame([(1, "w", "i", "r", None, junk)], schemas.TRIGGER_EVENTS)
+    assert followers.classify_events(events).first().label == "other"
+    invoked = spark.createDataFrame([("a", "d", None, junk)], schemas.INVOCATIONS)
+    assert sessions.resolve_invocation_params(invoked).first() == ("a", "default", "initial_setup")
+
+
 def test_polls_with_unusable_numbers_are_left_out(spark):
-    rows = [("w", "i", "r", seq, "q", None, None, 200, '{"value":["x"]}', 200, '{"status":"Completed"}') for seq in (-1, 3, 1 << 32)]
+    rows = [("w", "i", "r", seq, "q", None, None, 200, '{"value":["x"]}', 200, '{"status":"Completed"}') for seq in (-1, 0, 3, 1 << 32)]
     events = runs.run_log_events(spark.createDataFrame(rows, POLL)).collect()
     assert [(e.poll_seq, e.kind) for e in sorted(events, key=lambda e: e.event_seq)] == [(3, "log"), (3, "status")]
 

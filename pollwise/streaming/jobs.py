@@ -312,18 +312,26 @@ def stream_run_events(
     """
     polls = stream_polls(spark, source, max_files).where(usable())
     events = follow_runs(polls, gap_wait_seconds)
-    writer = events.writeStream.format("parquet").partitionBy("late").option("checkpointLocation", f"{root}/checkpoints/run_events")
+    return start_stateful(spark, events, f"{root}/run_events", f"{root}/checkpoints/run_events", available_now, interval, idle_batches=not available_now)
+
+
+def start_stateful(spark: SparkSession, rows: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str, idle_batches: bool = True, by: tuple[str, ...] = ("late",)) -> StreamingQuery:
+    """Append rows with state per run to a table, partitioned by the columns ``by``.
+
+    The state needs RocksDB. ``idle_batches`` also runs batches without new files, to wake timers; with timers
+    by the clock on the wall they would keep a finite run going for ever.
+    """
+    writer = rows.writeStream.format("parquet").partitionBy(*by).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    # The state needs RocksDB. Batches without new files only wake timers, and would keep a finite run going for ever.
     settings = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(not available_now).lower(),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
     }
     before = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        return writer.start(f"{root}/run_events")  # a started stream keeps the settings it began with
+        return writer.start(path)  # a started stream keeps the settings it began with
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)

@@ -9,10 +9,13 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollwise import schemas
-from pollwise.operators import approx, followers, inventory, run_reports, runs, sessions, submissions
+from pollwise.operators import approx, failures, followers, inventory, run_reports, runs, sessions, submissions
 from pollwise.operators.runs import RunPlan
 from pollwise.sources import lakehouse
 from pollwise.sources.tables import read_table
@@ -216,6 +219,33 @@ def rare_line_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return learned.rare_line_anomalies(_plan(spark, folder))
 
 
+# --- failures ----------------------------------------------------------------
+
+
+def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return failures.failure_reasons(_plan(spark, folder))
+
+
+def failed_run_diff(spark: SparkSession, folder: str) -> DataFrame:
+    plan = _plan(spark, folder)
+    return failures.failed_run_diff(plan, plan.outcomes())
+
+
+def recover_broken_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume runs that broke off at a failed fetch; the missed lines go to ``telemetry_silver.recovered_lines``."""
+    plan = _plan(spark, folder)
+    root = lakehouse.storage_root(spark, "recover_broken_follows", folder)
+    lines = failures.recovered_lines(plan).repartition(*runs.RUN).sortWithinPartitions(*runs.RUN, "line_no")
+    return failures.recover_broken_follows(plan, lakehouse.publish(spark, lines, lakehouse.SILVER, "recovered_lines", root))
+
+
+def failure_risk_backtest(spark: SparkSession, folder: str, cut: datetime = datetime(2026, 3, 21, tzinfo=timezone.utc), k: int = 10) -> DataFrame:
+    """Test failure prediction on scheduled runs; see ``backtest``."""
+    from pollwise.operators import backtest
+
+    return backtest.failure_risk_backtest(read_table(spark, folder, "scheduled_polls"), cut, k)
+
+
 # --- submissions -------------------------------------------------------------
 
 
@@ -227,6 +257,10 @@ def submission_endpoints(spark: SparkSession, folder: str, base_url: str = DEFAU
     return submissions.submission_endpoints(_validated(spark, folder), base_url)
 
 
+def due_polls(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL, interval_seconds: int = 10) -> DataFrame:
+    return submissions.due_polls(_validated(spark, folder), _plan(spark, folder), base_url, interval_seconds)
+
+
 def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     ledger = submissions.run_ledger(_validated(spark, folder), _plan(spark, folder).outcomes())
     return ledger.drop("job_type")
@@ -350,6 +384,16 @@ def save_session_logs(spark: SparkSession, folder: str) -> DataFrame:
     return lakehouse.read_session_logs(spark, root, schemas.TAGGED_LOGS)
 
 
+def setup_failure_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Record failed setup steps, and save them with the other records of their sessions."""
+    found = sessions.setup_failure_records(read_table(spark, folder, "setup_steps"), _resolved(spark, folder))
+    root = lakehouse.storage_root(spark, "setup_failure_records", folder)
+    others = _saved_records(spark, folder).join(found.select("log_session_id").distinct(), "log_session_id", "left_semi")
+    steps = found.withColumn("record_id", F.lit(None).cast("bigint")).drop("step_id")  # steps have no number among the log records
+    lakehouse.save_session_logs(others.select(*sessions.TAGGED_COLUMNS).unionByName(steps), root)
+    return found
+
+
 def lakehouse_setup_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The whole setup job: layers, base folders, per-session saves and results."""
     root = lakehouse.storage_root(spark, "lakehouse_setup_logs", folder)

@@ -423,7 +423,83 @@ TENANT_ID_VARIANTS_SQL = (
 )
 
 # Query name -> SQL, for the queries these statements cover.
+FAILURE_REASONS_SQL = _with(
+    """SELECT error_code, message, count(*) AS n_runs, count(DISTINCT (workspace_id, item_id)) AS n_items,
+       min(polled_at) AS first_at, max(polled_at) AS last_at
+    FROM (SELECT *, CASE WHEN json_type(status_body, '$.failureReason.errorCode') = 'VARCHAR'
+                         THEN json_extract_string(status_body, '$.failureReason.errorCode') END AS error_code,
+            CASE WHEN json_type(status_body, '$.failureReason.message') = 'VARCHAR'
+                 THEN json_extract_string(status_body, '$.failureReason.message') END AS message
+          FROM stop_rows WHERE status IN ('Failed', 'Cancelled'))
+    GROUP BY ALL"""
+)
+
+FAILED_RUN_DIFF_SQL = _with(
+    """, starts AS (SELECT workspace_id, item_id, run_id, min(polled_at) AS start FROM g GROUP BY ALL),
+    finished AS (SELECT * FROM outcomes JOIN starts USING (workspace_id, item_id, run_id) WHERE start IS NOT NULL),
+    based AS (
+      SELECT f.workspace_id, f.item_id, f.run_id, s.run_id AS baseline_run_id
+      FROM finished f JOIN finished s ON s.workspace_id = f.workspace_id AND s.item_id = f.item_id AND s.start < f.start
+      WHERE f.outcome IN ('failed', 'error') AND s.outcome = 'success'
+      QUALIFY row_number() OVER (PARTITION BY f.workspace_id, f.item_id, f.run_id ORDER BY s.start DESC, encode(s.run_id) DESC) = 1
+    ),
+    t AS (SELECT *, regexp_replace(line, '[0-9]+', '#', 'g') AS template FROM first_seen WHERE line IS NOT NULL)
+    SELECT t.workspace_id, t.item_id, t.run_id, baseline_run_id, template, count(*) AS n_lines,
+       arg_min(line, (poll_seq, pos)) AS first_line
+    FROM t JOIN based b USING (workspace_id, item_id, run_id)
+    WHERE NOT EXISTS (SELECT 1 FROM t x WHERE x.workspace_id = b.workspace_id AND x.item_id = b.item_id
+      AND x.run_id = b.baseline_run_id AND x.template = t.template)
+    GROUP BY ALL"""
+)
+
+RECOVER_BROKEN_FOLLOWS_SQL = _with(
+    """, finals AS (SELECT workspace_id, item_id, run_id, min(poll_seq) AS final_seq, arg_min(status, poll_seq) AS status
+      FROM g WHERE is_terminal GROUP BY ALL),
+    counting AS (
+      SELECT g.*, f.final_seq, f.status AS terminal_status
+      FROM g JOIN outcomes o USING (workspace_id, item_id, run_id) LEFT JOIN finals f USING (workspace_id, item_id, run_id)
+      WHERE o.outcome = 'error' AND (f.final_seq IS NULL OR g.poll_seq <= f.final_seq)
+    ),
+    missed AS (
+      SELECT DISTINCT l.workspace_id, l.item_id, l.run_id, l.line
+      FROM lines l JOIN counting USING (workspace_id, item_id, run_id, poll_seq)
+      WHERE NOT EXISTS (SELECT 1 FROM first_seen e WHERE e.workspace_id = l.workspace_id AND e.item_id = l.item_id
+        AND e.run_id = l.run_id AND e.line IS NOT DISTINCT FROM l.line)
+    )
+    SELECT c.workspace_id, c.item_id, c.run_id,
+       CASE any_value(terminal_status) WHEN 'Completed' THEN 'success' WHEN 'Failed' THEN 'failed'
+            WHEN 'Cancelled' THEN 'failed' ELSE 'running' END AS outcome,
+       any_value(terminal_status) AS terminal_status, any_value(final_seq) AS final_poll_seq,
+       count(*) FILTER (WHERE log_error OR status_error) AS n_failed_polls,
+       (SELECT count(*) FROM missed m WHERE m.workspace_id = c.workspace_id AND m.item_id = c.item_id AND m.run_id = c.run_id)
+    FROM counting c GROUP BY c.workspace_id, c.item_id, c.run_id"""
+)
+
+DUE_POLLS_SQL = (
+    "WITH " + POLL_FLAGS_CTE + ", " + VALIDATED_CTE
+    + """, seen AS (SELECT workspace_id, item_id, run_id, max(poll_seq) AS last_seq, max(polled_at) AS last_at FROM g GROUP BY ALL)
+    SELECT v.workspace_id, v.item_id, v.run_id, coalesce(any_value(last_seq), 0) + 1 AS next_poll_seq,
+       coalesce(any_value(last_at) + INTERVAL 10 SECOND, min(v.submitted_at)) AS due_at,
+       'https://jobs.example.test/v1/workspaces/' || v.workspace_id || '/items/' || v.item_id || '/jobs/' || v.run_id || '/getLog' AS log_url,
+       'https://jobs.example.test/v1/workspaces/' || v.workspace_id || '/items/' || v.item_id || '/jobs/instances/' || v.run_id AS status_url
+    FROM validated v LEFT JOIN outcomes o USING (workspace_id, item_id, run_id) LEFT JOIN seen USING (workspace_id, item_id, run_id)
+    WHERE v.accepted AND (o.outcome IS NULL OR o.outcome = 'running')
+    GROUP BY v.workspace_id, v.item_id, v.run_id"""
+)
+
+SETUP_FAILURE_RECORDS_SQL = (
+    "WITH " + RESOLVED_CTE
+    + """SELECT s.step_id, s.invocation_id, sha256(s.invocation_id) AS log_session_id,
+       CASE WHEN v.invocation_id IS NULL THEN 'default' ELSE v.tenant_id END AS tenant_id,
+       CASE WHEN v.invocation_id IS NULL THEN 'initial_setup' ELSE v.enterprise_id END AS enterprise_id,
+       CASE WHEN v.invocation_id IS NULL THEN 'initial_setup' ELSE v.enterprise_id END AS logger_name,
+       s.ended_at AS logged_at, 40 AS level_no, 'Setup step ' || s.step || ' failed: ' || s.error AS message
+    FROM (SELECT DISTINCT * FROM setup_steps) s LEFT JOIN resolved v USING (invocation_id)
+    WHERE s.error IS NOT NULL"""
+)
+
 QUERIES = {
+    "setup_failure_records": SETUP_FAILURE_RECORDS_SQL,
     "flag_poll_errors": FLAG_POLL_ERRORS_SQL,
     "poll_statuses": POLL_STATUSES_SQL,
     "until_terminal": UNTIL_TERMINAL_SQL,
@@ -442,6 +518,10 @@ QUERIES = {
     "search_run_lines": SEARCH_RUN_LINES_SQL,
     "failed_run_tails": FAILED_RUN_TAILS_SQL,
     "stuck_runs": STUCK_RUNS_SQL,
+    "failure_reasons": FAILURE_REASONS_SQL,
+    "failed_run_diff": FAILED_RUN_DIFF_SQL,
+    "recover_broken_follows": RECOVER_BROKEN_FOLLOWS_SQL,
+    "due_polls": DUE_POLLS_SQL,
     "run_poll_gaps": RUN_POLL_GAPS_SQL,
     "validate_submissions": VALIDATE_SUBMISSIONS_SQL,
     "submission_endpoints": SUBMISSION_ENDPOINTS_SQL,

@@ -144,3 +144,17 @@ def resubmit_after_failure(validated: DataFrame, outcomes: DataFrame) -> DataFra
         F.col("next.t").alias("next_submitted_at"),
         seconds_between("submitted_at", F.col("next.t")).alias("wait_s"),
     )
+
+
+def due_polls(validated: DataFrame, plan: RunPlan, base_url: str, interval_seconds: int = 10) -> DataFrame:
+    """The polling loop's work list: every accepted run that has not stopped, and its next poll.
+
+    A run is due one interval after its latest poll, or when it was submitted if it has none yet. Runs that
+    stopped are never listed again.
+    """
+    runs = accepted_submissions(validated).groupBy(*RUN).agg(F.min("submitted_at").alias("submitted_at"))
+    polled = plan.facts.groupBy(*RUN).agg(F.max("poll_seq").alias("last_seq"), F.max("polled_at").alias("last_at"), F.max("stops").alias("stopped"))
+    due = runs.join(polled, RUN, "left").where("not coalesce(stopped, false)")
+    after = F.timestamp_micros(F.unix_micros("last_at") + F.lit(interval_seconds * 1_000_000))
+    listed = due.select(*RUN, (F.coalesce("last_seq", F.lit(0)) + 1).alias("next_poll_seq"), F.coalesce(after, "submitted_at").alias("due_at"))
+    return run_endpoints(listed, base_url)

@@ -32,6 +32,8 @@ LOG_RECORDS = (
     "level_no INT, message STRING"
 )
 
+SETUP_STEPS = "step_id BIGINT, invocation_id STRING, step STRING, ended_at TIMESTAMP, error STRING"
+
 TREE_FILES = "root STRING, rel_path STRING, kind STRING, content STRING"
 
 SCAN_ROOTS = "root STRING, run_order INT"
@@ -64,6 +66,8 @@ TABLES = {
     "emitted_lines": EMITTED_LINES,
     "invocations": INVOCATIONS,
     "log_records": LOG_RECORDS,
+    "setup_steps": SETUP_STEPS,
+    "scheduled_polls": POLLS,
     "tree_files": TREE_FILES,
     "scan_roots": SCAN_ROOTS,
 }
@@ -75,5 +79,6 @@ ROW_KEYS = {
     "trigger_events": ["event_id"],
     "invocations": ["invocation_id"],
     "log_records": ["record_id"],
+    "setup_steps": ["step_id"],
     "tree_files": ["root", "rel_path"],
 }

@@ -14,6 +14,7 @@ TABLES = [
     "emitted_lines",
     "invocations",
     "log_records",
+    "setup_steps",
     "tree_files",
     "scan_roots",
 ]

@@ -93,3 +93,27 @@ def task_log_attempts(inventory: DataFrame, root: str = "logs") -> DataFrame:
         F.count_if(F.col("top") > 1).alias("n_retried"),
         F.max("top").cast("int").alias("max_attempt"),
     )
+
+
+def inventory_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Compare two listings with digests: every entry that was added, removed or changed.
+
+    A file changed if its digest differs, a link if its target does, and a directory if anything beneath it was
+    added, removed or changed. An entry that turned from a directory into something else, or back, also changed.
+    """
+
+    def side(listing: DataFrame, name: str) -> DataFrame:
+        return listing.select("root", "path", F.struct("is_dir", "size", "digest").alias(name))
+
+    both = side(earlier, "old").join(side(later, "new"), ["root", "path"], "full_outer")
+    differs = ~(F.col("old.is_dir").eqNullSafe(F.col("new.is_dir")) & F.col("old.digest").eqNullSafe(F.col("new.digest")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differs, "changed")
+    entries = both.withColumn("change", change)
+    # Each change marks the directories above it.
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    moved = entries.where("change is not null and path like '%/%'").select("root", F.explode(above).alias("path")).distinct()
+    found = entries.join(moved.withColumn("beneath", F.lit(True)), ["root", "path"], "left")
+    return found.withColumn("change", F.coalesce("change", F.when(F.col("beneath"), "changed"))).where("change is not null").select(
+        "root", "path", F.coalesce("new.is_dir", "old.is_dir").alias("is_dir"), "change", F.col("old.size").alias("old_size"), F.col("new.size").alias("new_size")
+    )

@@ -14,6 +14,7 @@ folders must be reachable from every executor (a shared mount).
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -116,3 +117,34 @@ def inventory_roots(roots: DataFrame, base: str, store_root: str) -> DataFrame:
 
     listed = list_trees(roots, base)
     return lakehouse.publish(roots.sparkSession, listed, lakehouse.ASSETS, "inventory", store_root)
+
+
+def _digests(base: str):
+    """Hash what each listed file holds; a link counts by its target within the root."""
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = []
+            for root, path in zip(rows["root"], rows["path"], strict=True):
+                full = os.path.join(base, root, path)
+                try:
+                    if os.path.islink(full):
+                        found.append("-> " + os.path.relpath(os.path.join(os.path.dirname(full), os.readlink(full)), os.path.join(base, root)))
+                    else:
+                        with open(full, "rb") as file:
+                            found.append(hashlib.file_digest(file, "sha256").hexdigest())
+                except OSError:  # gone or unreadable since it was listed
+                    found.append(None)
+            yield rows.assign(digest=found)
+
+    return digest
+
+
+def with_digests(listing: DataFrame, base: str) -> DataFrame:
+    """Add ``digest`` to a listing of trees under ``base``: what each file or link holds, NULL for directories.
+
+    Files are read in small blocks by all executors.
+    """
+    entries = listing.where("not is_dir").repartition(listing.sparkSession.sparkContext.defaultParallelism, "root", "path")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in listing.schema) + ", digest string"
+    return entries.mapInPandas(_digests(base.rstrip("/")), schema).unionByName(listing.where("is_dir"), allowMissingColumns=True)

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from pollwise.llm.hashing import mix
 
-#: Units of at most 32 characters: a line break, spaces before another space, or a word with its space.
-UNIT = re.compile(r"\n| {1,32}(?= )| ?[^ \n]{1,31}| ")
+#: A line break, spaces before another space, or a word with its space.
+UNIT = re.compile(r"\n| +(?= )| ?[^ \n]+| ")
 #: Characters that are segmented at once.
-BLOCK = 1 << 20
+BLOCK = 3 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,6 +92,15 @@ class PieceSampler:
         order = np.argsort(last, kind="stable")
         return first[order], last[order], piece[order], offset
 
+    @staticmethod
+    def _depths(first: np.ndarray, last: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """How far each character is from the last place that no piece spans, where all segmentations meet."""
+        size = len(offset)
+        spans = np.bincount(first + 1, minlength=size + 1) - np.bincount(last + 1, minlength=size + 1)
+        meets = np.cumsum(spans[:size]) == 0
+        at = np.arange(size, dtype=np.int32)
+        return at - np.maximum.accumulate(np.where(meets, at, np.int32(0)))
+
     def _lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each edge its upper bound for draws, the character before it (-1 at a word's start) and its piece.
 
@@ -99,14 +108,21 @@ class PieceSampler:
         """
         first, last, piece, offset = self._edges(words)
         before = np.where(offset[first] == 0, np.int32(-1), first - np.int32(1))
+        depth = self._depths(first, last, offset)
+        carried = np.where(depth[first] == 0, np.int32(len(offset)), first - np.int32(1))
         weights = self.weights[np.maximum(piece, -1)]
-        sums = np.ones(len(offset) + 1)  # forward sums; the last one is that of every word's start
-        depth = offset[last].astype(np.int16)
-        for edges in np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1]):
-            weights[edges] *= sums[before[edges]]
-            starts = np.flatnonzero(np.diff(last[edges], prepend=-1))
-            sums[last[edges[starts]]] = np.add.reduceat(weights[edges], starts)
-        shares = np.cumsum((weights / sums[last] * 2.0**31).astype(np.int64))
+        sums = np.ones(len(offset) + 1)  # forward sums; the last one is that of every start
+        depth = depth[last].astype(np.int16 if len(offset) < 1 << 15 or depth.max() < 1 << 15 else np.int32)
+        for step, edges in enumerate(np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1]), 1):
+            found, ends = weights[edges] * sums[carried[edges]], last[edges]
+            starts = np.flatnonzero(np.diff(ends, prepend=-1))
+            total = np.add.reduceat(found, starts)
+            weights[edges] = found / np.repeat(total, np.diff(starts, append=len(ends)))
+            sums[ends[starts]] = total
+            if step % len(self.tables) == 0:  # later sums need only the last few; together they can be scaled
+                for back in range(len(self.tables)):
+                    sums[ends[starts] - back] /= total
+        shares = np.cumsum((weights * 2.0**31).astype(np.int64))
         ends = np.flatnonzero(np.diff(last, append=len(offset)))
         shares -= np.repeat(np.concatenate([[0], shares[ends[:-1]]]), np.diff(ends, prepend=-1))
         bounds = shares + (last.astype(np.int64) << 31)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -49,6 +50,25 @@ def test_draws_follow_the_weights(model):
         assert abs(found[ids] / n - share) < 5 * (share / n) ** 0.5 + 1e-4
 
 
+@pytest.mark.parametrize(("word", "at"), [("there" * 12, 32), ("a" * 400, 399), ("http://www.example.com/there/are/longer/words", 31)])
+def test_long_words_are_drawn_from_their_whole_lattice(model, word, at):
+    """How often a piece ends at a place equals the sum over all segmentations, by sums from both ends."""
+    sampler, text = PieceSampler(model), " " + word
+    weights = {name.decode(): sampler.weights[i] for i, name in enumerate(sampler.texts) if i > 258 and name}
+
+    def total(part):
+        sums = [Fraction(0)] * len(part) + [Fraction(1)]
+        for start in reversed(range(len(part))):
+            ends = range(start + 1, min(len(part), start + len(sampler.tables)) + 1)
+            sums[start] = sum(Fraction(weights[part[start:end]]).limit_denominator(10**6) * sums[end] for end in ends if part[start:end] in weights)
+        return sums[0]
+
+    share, n = float(total(text[:at]) * total(text[at:]) / total(text)), 4000
+    drawn = sampler.encode([word] * n, list(range(n)))
+    ends = sum(at in np.cumsum([len(sampler.texts[i].decode()) for i in ids]) for ids in drawn)
+    assert abs(ends / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-3
+
+
 def test_odd_rows(spark, odd_docs, model):
     encoded = encode_pieces(odd_docs, model)
     rows = encoded.collect()

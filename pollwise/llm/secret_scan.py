@@ -31,6 +31,8 @@ CLASSES = (
 )
 #: Random-looking strings that are no secrets: UUIDs, and placeholders that say so.
 ALLOWED = (rb"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", rb"(?i:.*(example|sample|placeholder|x{8}).*)")
+#: Parts of paths, URLs and names in writing: a word in one case, or a number, between other characters than these.
+WORDS = re.compile(rb"(?<![A-Za-z0-9+=])(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]+)(?![A-Za-z0-9+=])")
 _CANDIDATE = np.zeros(256, bool)
 _CANDIDATE[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = True
 _TERMS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
@@ -52,6 +54,17 @@ def random_part(token: bytes) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def _unlike_words(token: bytes) -> Iterator[tuple[int, bytes]]:
+    """The stretches of a string between its words and numbers, with their starts, if they are long enough to search."""
+    start = 0
+    for word in WORDS.finditer(token):
+        if word.start() - start >= WINDOW:
+            yield start, token[start : word.start()]
+        start = word.end()
+    if len(token) - start >= WINDOW:
+        yield start, token[start:]
+
+
 def find_secrets(text: str | None, allowed: tuple[bytes, ...] = ALLOWED) -> list[tuple[int, int, str]]:
     """All spans (start, end, kind) of a text in characters, by start and then kind."""
     data, spans = (text or "").encode("utf-8", "surrogatepass"), []
@@ -68,10 +81,12 @@ def find_secrets(text: str | None, allowed: tuple[bytes, ...] = ALLOWED) -> list
         done = start
         spans += [(offset + m.start(), offset + m.end(), "hex") for m in HEX.finditer(token)]
         mixed = any(48 <= c < 58 for c in token) and any(c > 64 for c in token)
-        if mixed and not any(re.fullmatch(form, token) for form in allowed) and (part := random_part(token)):
-            part = part[0] + offset, part[1] + offset
-            if not any(s <= part[0] and part[1] <= e for s, e, _ in spans):
-                spans.append((*part, "entropy"))
+        if mixed and not any(re.fullmatch(form, token) for form in allowed):
+            for first, rest in _unlike_words(token):
+                if part := random_part(rest):
+                    part = part[0] + first + offset, part[1] + first + offset
+                    if not any(s <= part[0] and part[1] <= e for s, e, _ in spans):
+                        spans.append((*part, "entropy"))
     return sorted(spans, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 

@@ -49,6 +49,24 @@ def test_random_strings_and_allowed_ones():
     assert find_secrets("a plain-sentence_with/some-long_words/only") == []
 
 
+def test_urls_and_paths_are_no_secrets():
+    plain = [
+        "https://shop.site.org/products/item-48213/blue-winter-jacket-xl",
+        "https://news.site.org/2024/05/13/city-council-votes-on-new-budget-4521",
+        "/usr/local/lib/python3/site-packages/some_package/data_files_v2/Readme",
+        "see docs/2024-report_final_version2_with-appendix/Chapter-12",
+        "order_status_changed_2024_03_11_backup_table_name",
+    ]
+    assert [find_secrets(text) for text in plain] == [[]] * len(plain)
+    key = "q8Zr2LmX0vT5yKd3Wc7NbJ4h"  # made up
+    found = find_secrets(f"https://site.org/download/{key}/file-name")
+    assert len(found) == 1 and found[0][0] <= 26 + len(key) - WINDOW and found[0][1] >= 26 + WINDOW
+    rng = random.Random(8)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(rng.choices(signs, k=40)) for _ in range(500)]  # made-up keys
+    assert sum(bool(find_secrets(k)) for k in keys) > 490
+
+
 def test_odd_rows_and_masks(spark, odd_docs):
     found = scan_secrets(odd_docs).collect()
     assert len(found) == odd_docs.count() and [r.doc_id for r in found if r.spans] == [7]

@@ -7,7 +7,6 @@ classifier is, and is flagged when two codewords are about as near.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 #: Buckets that byte pairs and triples are hashed to.
 BUCKETS = 4096
-LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 
@@ -131,7 +129,7 @@ def language_of(text: Column, model: LanguageModel, margin: float = 0.2) -> Colu
             known, rows = [], []
             for i, value in enumerate(texts[start : start + 256], start):
                 part = value.as_py()
-                if part and model.languages and LETTER.search(part):
+                if part and model.languages and any(map(str.isalpha, part)):
                     known.append(i)
                     rows.append(features(part))
             if known:

@@ -103,11 +103,12 @@ class ToxicityModel:
         return 0.0 if odds is None else float(1 / (1 + np.exp(-np.clip(self.slope * odds + self.shift, -50, 50))))
 
 
-def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, rate: float = 3.0, decay: float = 1e-4, seed: int = 0) -> ToxicityModel:
+def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, steps: int = 1500, rate: float = 3.0, decay: float = 1e-4, seed: int = 0) -> ToxicityModel:
     """Train embeddings and softmax on passages; a label says if the passage's text is toxic.
 
     A toxic text has harmless passages too. After the first half of the epochs, passages of toxic texts
-    that look harmless to the model count as harmless.
+    that look harmless to the model count as harmless. Few passages are gone through more often, so that
+    there are at least ``steps`` steps.
     """
     random = np.random.default_rng(seed)
     grams = [_grams(text)[0] for text in texts]
@@ -117,12 +118,14 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, rate: float =
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias, targets = 0.0, labels.astype(np.float32)
+    batches = max(1, len(kept) // 128)
+    epochs = max(epochs, -(-steps // batches))
     for epoch in range(epochs):
         if epoch == epochs // 2:
             weights = embeddings @ (softmax[:, 1] - softmax[:, 0])
             odds = np.array([weights[x].sum() / max(len(x), LEAST) if len(x) else 0 for x in grams]) + bias
             targets = np.where(odds > 0, targets, 0)
-        for batch in np.array_split(random.permutation(kept), max(1, len(kept) // 128)):
+        for batch in np.array_split(random.permutation(kept), batches):
             sizes = np.array([len(grams[i]) for i in batch])
             flat, owner = np.concatenate([grams[i] for i in batch]), np.repeat(np.arange(len(batch)), sizes)
             direction = softmax[:, 1] - softmax[:, 0]

@@ -1,8 +1,9 @@
 """Benchmark passages inside documents, found by winnowed word fingerprints.
 
 Of every run of ``WINDOW`` words only the least hash of its ``GRAM``-word groups is kept, in
-documents and benchmark items alike, so any shared run of that length shares a fingerprint. Each
-match is extended word by word to the whole shared passage. All steps are DataFrame expressions.
+documents and benchmark items alike, so any shared run of that length shares a fingerprint. Each match is
+extended to the passages around it, which are compared by 64-bit hashes. All steps are DataFrame expressions,
+and their work grows with the number of words, however often a word repeats.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollwise.llm.frames import narrow, saved
+from pollwise.llm.frames import narrow, narrow_bytes, saved
 
 WINDOW, GRAM = 10, 5
 #: ASCII characters that are neither letters nor digits part words; all others belong to words. They are
@@ -47,8 +48,7 @@ def _runs(of: Column, size: int, merge: Callable[[Column, Column], Column]) -> C
 
 def _placed(of: Column, size: int) -> Column:
     """For each run of ``size`` words, its hash in the upper and its position in the lower half."""
-    hashes = _runs(F.transform(of, lambda word: F.xxhash64(word)), size, F.xxhash64)
-    return F.transform(hashes, lambda x, i: F.shiftleft(x, 32).bitwiseOR(i.cast("long")))
+    return F.transform(_hashes(of, size), lambda x, i: F.shiftleft(x, 32).bitwiseOR(i.cast("long")))
 
 
 def fingerprints(of: Column) -> Column:
@@ -56,15 +56,9 @@ def fingerprints(of: Column) -> Column:
     return F.array_distinct(_runs(_placed(of, GRAM), WINDOW - GRAM + 1, F.least))
 
 
-def _spans(item: Column, doc: Column, shift: Column, window: Column) -> Column:
-    """Starts in the document of the item's windows that also stand there, for one alignment."""
-    same = F.transform(item, lambda word, j: F.coalesce(F.get(doc, shift + j) == word, F.lit(False)))
-
-    def starts(equal: Column) -> Column:
-        whole = F.transform(equal, lambda _, j: F.when(~F.array_contains(F.slice(equal, j + 1, window), False), j + shift))
-        return F.filter(F.slice(whole, 1, F.size(equal) - window + 1), lambda x: x.isNotNull())
-
-    return _bound(same, starts)
+def _hashes(of: Column, size: int) -> Column:
+    """A 64-bit hash for each run of ``size`` words."""
+    return _runs(F.transform(of, lambda word: F.xxhash64(word)), size, F.xxhash64)
 
 
 def _covered(spans: Column) -> Column:
@@ -94,34 +88,45 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("item_words"))
-    items = items.where("size(item_words) > 0").distinct()
-    items = saved(items.withColumn("key", F.xxhash64(F.isnull("item"), "item", "item_words")))
-    short = [x[0] for x in items.select(F.size("item_words")).where(F.size("item_words") < WINDOW).distinct().collect()]
-
-    def marks(of: Column) -> Column:
-        found = fingerprints(of)
-        return F.concat(found, *(_placed(of, n) for n in sorted(short))) if short else found
-
-    def marked(table: DataFrame, text: Column, *keep: str) -> DataFrame:
-        table = table.select(*keep, F.explode(_bound(text, marks)).alias("mark"))
-        return table.select(*keep, F.shiftright("mark", 32).alias("hash"), F.col("mark").bitwiseAND(2**31 - 1).cast("int").alias("at"))
-
-    known = marked(items, F.col("item_words"), "key").withColumnRenamed("at", "item_at")
-    found = marked(rows, words(F.col("text")), "row").join(narrow(saved(known)), "hash")
-    found = saved(found.select("row", "key", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-
-    suspects = rows.join(narrow(saved(found.select("row").distinct())), "row").select("row", words(F.col("text")).alias("doc_words"))
-    aligned = found.join(suspects.dropDuplicates(["row"]), "row").join(items, "key")
-    window = F.least(F.size("item_words"), F.lit(WINDOW))
-    starts = _spans(F.col("item_words"), F.col("doc_words"), F.col("shift"), window)
-    spans = F.transform(starts, lambda x: F.struct(x.alias("start"), window.alias("size")))
-    hits = aligned.select("row", "item", spans.alias("spans")).where("size(spans) > 0")
-    hits = hits.groupBy("row").agg(
-        _covered(F.flatten(F.collect_list("spans"))).cast("long").alias("n_hit"),
-        F.array_sort(F.collect_set("item")).alias("items"),
-    )
+    items = saved(items.where("size(item_words) > 0").distinct())
+    short = sorted(x[0] for x in items.select(F.size("item_words")).where(F.size("item_words") < WINDOW).distinct().collect())
+
+    def sized(hashes: Column, size: int) -> Column:
+        return F.transform(hashes, lambda x: F.struct(F.lit(size).alias("size"), x.alias("passage")))
+
+    def by_size(of: Column, then: Callable[[Column, int], Column]) -> Column:
+        chosen = F.when(F.size(of) >= WINDOW, then(of, WINDOW))
+        for size in short:
+            chosen = chosen.when(F.size(of) == size, then(of, size))
+        return chosen
+
+    # Every passage of an item by its hash, and the marks by which documents are found that may hold it.
+    passages = saved(items.select("item", F.inline(by_size(F.col("item_words"), lambda of, n: sized(_hashes(of, n), n)))).distinct())
+    known = items.select(F.inline(by_size(F.col("item_words"), lambda of, n: sized(fingerprints(of) if n == WINDOW else _placed(of, n), n))))
+    known = saved(known.select("size", F.shiftright("passage", 32).alias("mark")).distinct())
+
+    found = rows.select("row", F.explode(_bound(words(F.col("text")), lambda of: F.concat(fingerprints(of), *(_placed(of, n) for n in short)))).alias("mark"))
+    found = found.select("row", F.shiftright("mark", 32).alias("mark"), F.col("mark").bitwiseAND(2**31 - 1).cast("int").alias("at"))
+    found = found.join(narrow(known), "mark").groupBy("row").agg(F.collect_set(F.struct("at", "size")).alias("hits"))
+
+    # A mark is extended to each passage around it: all that hold its words.
+    def extended(of: Column) -> Column:
+        def passage(size: int) -> Column:
+            marks = F.filter("hits", lambda hit: hit["size"] == size)
+            around = F.transform(marks, lambda hit: F.sequence(hit["at"] - (WINDOW - GRAM if size == WINDOW else 0), hit["at"]))
+            starts = F.array_distinct(F.flatten(around))
+            whole = _bound(_hashes(of, size), lambda hashes: F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(size).alias("size"), F.when(at >= 0, F.get(hashes, at)).alias("passage"))))
+            return F.when(F.size(marks) > 0, whole).otherwise(F.array().cast("array<struct<start:int,size:int,passage:bigint>>"))
+
+        return F.concat(*(passage(size) for size in [*short, WINDOW]))
+
+    suspects = rows.join(narrow_bytes(saved(found)), "row").dropDuplicates(["row"]).select("row", F.inline(_bound(words(F.col("text")), extended)))
+    spans = saved(suspects.where("passage is not null").join(narrow(saved(passages.select("size", "passage").distinct())), ["size", "passage"], "left_semi"))
+    covered = spans.groupBy("row").agg(_covered(F.collect_list(F.struct("start", "size"))).cast("long").alias("n_hit"))
+    named = spans.select("row", "size", "passage").distinct().join(narrow_bytes(passages), ["size", "passage"]).select("row", "item").distinct()
+    hits = covered.join(named.groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items")), "row")
     counted = rows.select("doc_id", "row", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
-    joined = counted.join(narrow(saved(hits)), "row", "left")
+    joined = counted.join(narrow_bytes(saved(hits)), "row", "left")
     return joined.select(
         "doc_id",
         "n_words",

@@ -32,3 +32,11 @@ def saved(df: DataFrame) -> DataFrame:
 def narrow(df: DataFrame, most: int = NARROW_ROWS) -> DataFrame:
     """Mark a saved table of narrow rows for broadcast if it has at most ``most`` rows."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def narrow_bytes(df: DataFrame, most: int = 32 << 20) -> DataFrame:
+    """Mark a saved table for broadcast if its values take at most ``most`` bytes, whatever their lengths."""
+    sizes = F.lit(0).cast("long")
+    for field in df.schema:
+        sizes += F.coalesce(F.length(F.to_json(F.struct(field.name))), F.lit(0)) if field.dataType.typeName() in ("array", "string", "struct") else F.lit(8)
+    return F.broadcast(df) if (df.agg(F.sum(sizes)).first()[0] or 0) <= most else df

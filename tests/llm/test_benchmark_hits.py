@@ -60,3 +60,10 @@ def test_items_without_an_id_count(spark):
     docs = spark.createDataFrame([(1, f"so {passage} end"), (2, f"{passage} a short item"), (3, "other")], "doc_id long, text string")
     found = {r.doc_id: (r.n_hit, r["items"], r.contaminated) for r in benchmark_hits(docs, items).collect()}
     assert found == {1: (10, [], True), 2: (13, ["b"], True), 3: (0, [], False)}
+
+
+def test_repeated_words_take_time_in_proportion(spark):
+    items = spark.createDataFrame([(1, "same " * 400), (2, "same"), (3, "other")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "same " * 60_000), (2, "same thing")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in benchmark_hits(docs, items).collect()}
+    assert found == {1: (60_000, ["1", "2"]), 2: (1, ["2"])}

@@ -208,9 +208,9 @@ def _block_finder(folder: str, parts: list):
                 while at < len(parts) and parts[at]["first"] <= key:
                     part = parts[at]
                     if part["file"] not in directories:
-                        directories = {part["file"]: json.loads(_range(store, f"{root}/{part['file']}", part["start"], part["size"]))}
-                    directory = directories[part["file"]]
-                    firsts = [block[0] for block in directory]
+                        directory = json.loads(_range(store, f"{root}/{part['file']}", part["start"], part["size"]))
+                        directories = {part["file"]: (directory, [block[0] for block in directory])}
+                    directory, firsts = directories[part["file"]]
                     blocks = directory[max(0, bisect_left(firsts, key) - 1) : bisect_right(firsts, key)]
                     found += [{"key": key, "file": part["file"], "start": start, "size": size} for _, start, size in blocks]
                     at += 1
@@ -265,5 +265,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
 
     Payloads are checked against their digests; revisits have a null payload.
     """
-    near = captures.repartition("file", F.floor(F.col("start") / STRETCH)).sortWithinPartitions("file", "start")
+    # The number is stated, since adaptive execution would join tasks by the size of these small rows, not of the records.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = captures.repartition(tasks, "file", F.floor(F.col("start") / STRETCH)).sortWithinPartitions("file", "start")
     return near.select("file", "start", "size").mapInArrow(_record_reader(folder), RECORD)

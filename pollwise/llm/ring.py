@@ -68,11 +68,12 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
 
     Returns (doc_id, size, text_crc32, home, shard, slot), one row for each input row. ``size`` is the
     text's length in UTF-8 bytes plus 16, ``home`` the shard that the ring alone gives, and ``slot`` counts
-    a shard's documents from 0. A null text counts as empty. Rows with equal or null ids share a place of the
-    ring and are dealt like any others. Other columns are ignored.
+    a shard's documents from 0. A null text counts as empty. Rows with equal ids share a place of the
+    ring and are dealt like any others; rows without one have the place of their text. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    place = F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - (PLACES - 1).bit_length()).cast("int")
+    spread = F.when(F.isnull(id_col), F.xxhash64(text)).otherwise(F.xxhash64(F.col(id_col)))
+    place = F.shiftrightunsigned(spread, 64 - (PLACES - 1).bit_length()).cast("int")
     rows = docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), place.alias("place"))
     rows = saved(rows)
     counts = dict(rows.groupBy("place").count().collect())  # a row for each place of the ring at most

@@ -33,7 +33,7 @@ def test_odd_rows(spark, odd_docs, folder, stage):
 
 
 def test_language_drops_only_texts_without_letters(spark, folder):
-    docs = _docs(spark, [(1, "plain words of a text"), (2, "12 + 30"), (3, None), (4, "")])
+    docs = _docs(spark, [(1, "plain words of a text"), (2, "12 + ½ ²"), (3, None), (4, "")])
     assert [row.doc_id for row in corpus_pipeline.known_language(spark, docs, folder).collect()] == [1]
 
 
@@ -55,6 +55,16 @@ def test_benchmark_passages_go(spark, folder):
     assert sorted(row.doc_id for row in corpus_pipeline.without_benchmark(spark, docs, folder).collect()) == [2, 3]
 
 
+def test_rows_with_shared_or_no_ids_are_judged_by_their_own_text(spark, folder):
+    docs = _docs(spark, [(1, PASSAGE), (1, "a clean text"), (None, PASSAGE), (None, "clean too"), (2, "fine")])
+    found = corpus_pipeline.without_benchmark(spark, docs, folder).collect()
+    assert sorted(row.text for row in found) == ["a clean text", "clean too", "fine"]
+    words = " ".join(f"w{i}" for i in range(100))
+    docs = _docs(spark, [(1, words), (2, words), (2, "a clean text"), (None, words), (None, "clean too")])
+    found = corpus_pipeline.without_near_duplicates(spark, docs, folder).collect()
+    assert sorted(row.text for row in found) == ["a clean text", "clean too", words]
+
+
 def test_secrets_are_masked(spark, folder):
     text = "set password = hunter2hunter2 and go"  # a made-up credential
     found = {row.doc_id: row for row in corpus_pipeline.without_secrets(spark, _docs(spark, [(1, text), (2, "clean"), (3, None)]), folder).collect()}

@@ -190,7 +190,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, passages: int = 48_000, tex
     """Fit a model on about ``passages`` different passages of labelled texts, a quarter of them from toxic ones.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1); rows with a null in any of
-    them are left out. The scores of about ``texts`` whole labelled texts then calibrate the model. Only the
+    them are left out. A fifth of the texts is kept out of that; the scores of
+    about ``texts`` whole ones of it then calibrate the model. Only the
     chosen passages, about 200 bytes each, and these scores reach the driver.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").dropna()
@@ -199,14 +200,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, passages: int = 48_000, tex
     rates = {toxic: passages * (0.25 if toxic else 0.75) / max(size / (6 * PASSAGE), 1) for toxic, size, _ in sizes}
     if not rates:
         return train([], np.empty(0))
-    chosen = rows.mapInArrow(_picked(max(rates.values())), "doc_id long, draw double, passage binary").join(known, "doc_id")
+    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    chosen = rows.where(~unseen).mapInArrow(_picked(max(rates.values())), "doc_id long, draw double, passage binary").join(known, "doc_id")
     rate = F.when(F.col("toxic") == 1, rates.get(1, 0.0)).otherwise(rates.get(0, 0.0))
     found = chosen.where(F.col("draw") < rate).select("passage", "toxic").distinct().toArrow()
     found = found.sort_by([("passage", "ascending"), ("toxic", "ascending")])
     model = train(found["passage"].to_pylist(), found["toxic"].to_numpy())
 
-    share = min(1.0, texts / max(sum(n for _, _, n in sizes), 1))
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).join(known, "doc_id")
+    share = min(1.0, 5 * texts / max(sum(n for _, _, n in sizes), 1))
+    sample = rows.where(unseen & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)).join(known, "doc_id")
     judged = sample.select("text", "toxic").mapInArrow(_judged(model), "odds double, toxic int").dropna().toArrow()
     return calibrate(model, judged["odds"].to_numpy(), judged["toxic"].to_numpy())
 

@@ -141,7 +141,7 @@ def test_event_numbers_span_poll_blocks(spark):
     step = (1 << scans.BLOCK_BITS) + 7
     rows = []
     for k in range(6):
-        seq = k * step
+        seq = k * step + 1  # poll numbers begin at 1
         rows.append(poll("long", seq, '{"value":["l%d","l%d","shared"]}' % (k, k + 100), '{"status":"InProgress"}'))
     rows.append(poll("long", 6 * step, '{"value":["last"]}', '{"status":"Completed"}'))
     rows.append(poll("long", 6 * step + 1, '{"value":["after"]}', '{"status":"Completed"}'))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwise import schemas
-from pollwise.operators import approx, failures, followers, inventory, run_reports, runs, sessions, submissions
+from pollwise.operators import addresses, approx, failures, followers, inventory, run_records, run_reports, runs, sessions, submissions
 from pollwise.operators.runs import RunPlan
 from pollwise.sources import lakehouse
 from pollwise.sources.tables import read_table
@@ -329,6 +329,10 @@ def resolve_invocation_params(spark: SparkSession, folder: str) -> DataFrame:
     return _resolved(spark, folder)
 
 
+def run_log_records(spark: SparkSession, folder: str) -> DataFrame:
+    return run_records.run_log_records(_plan(spark, folder))
+
+
 def tag_session_logs(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.tag_session_logs(read_table(spark, folder, "log_records"), _resolved(spark, folder))
 
@@ -421,6 +425,22 @@ def land_polls_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return landing.land_polls(spark, f"{folder}/polls.parquet", root)
 
 
+def retire_stopped_runs(spark: SparkSession, folder: str, keep_days: int = 7) -> DataFrame:
+    """Land the poll files, then archive runs that finished long ago and delete their polls."""
+    from pollwise.plans import retention
+
+    root = lakehouse.storage_root(spark, "retire_stopped_runs", folder)
+    retention.land_polls_by_day(spark, _polls(spark, folder), root)
+    return retention.retire_stopped_runs(spark, root, keep_days)
+
+
+# --- web pages -----------------------------------------------------------------
+
+
+def url_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return addresses.url_rule_hits(read_table(spark, folder, "pages"), read_table(spark, folder, "url_rules"))
+
+
 # --- inventories ---------------------------------------------------------------
 
 

@@ -498,7 +498,52 @@ SETUP_FAILURE_RECORDS_SQL = (
     WHERE s.error IS NOT NULL"""
 )
 
+RUN_LOG_RECORDS_SQL = _with(
+    r"""SELECT workspace_id, item_id, run_id, event_seq, logged_at,
+       CASE WHEN logged_at IS NULL THEN 20 ELSE CASE level WHEN 'DEBUG' THEN 10 WHEN 'INFO' THEN 20 WHEN 'WARN' THEN 30
+            WHEN 'WARNING' THEN 30 WHEN 'ERROR' THEN 40 ELSE 50 END END AS level_no,
+       CASE WHEN logged_at IS NULL THEN line ELSE ltrim(substr(line, length(head) + 1), ' ') END AS message
+    FROM (
+      SELECT *, try_strptime(regexp_extract(head, '^[^,]*,[0-9]{3}'), '%Y-%m-%d %H:%M:%S,%g') AS logged_at,
+             regexp_extract(head, '[A-Z]+$') AS level
+      FROM (
+        SELECT *, regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} +(DEBUG|INFO|WARN|WARNING|ERROR|CRITICAL|FATAL))( |\z)', 1) AS head
+        FROM log_events
+      )
+    )"""
+)
+
+RETIRE_STOPPED_RUNS_SQL = _with(
+    """SELECT o.workspace_id, o.item_id, o.run_id, o.outcome, a.n_polls, e.n_events
+    FROM outcomes o
+    JOIN (SELECT workspace_id, item_id, run_id, count(*) AS n_polls, max(ingested_at) AS last_at FROM p GROUP BY ALL) a USING (workspace_id, item_id, run_id)
+    JOIN (SELECT workspace_id, item_id, run_id, count(*) AS n_events FROM events GROUP BY ALL) e USING (workspace_id, item_id, run_id)
+    WHERE o.outcome IN ('success', 'failed') AND a.last_at < (SELECT max(ingested_at) FROM p) - INTERVAL 7 DAY"""
+)
+
+URL_RULE_HITS_SQL = """
+WITH rest AS (
+  SELECT row_number() OVER () AS page, substr(url, strpos(url, '://') + 3) AS rest FROM pages WHERE contains(url, '://')
+),
+address AS (
+  SELECT page, lower(regexp_replace(regexp_replace(regexp_extract(rest, '^[^/?#]*'), '^.*@', ''), ':[0-9]*$', '')) AS host,
+         coalesce(nullif(regexp_extract(rest, '^[^/?#]*([^?#]*)', 1), ''), '/') AS path
+  FROM rest
+),
+r AS (SELECT DISTINCT * FROM url_rules),
+m AS (
+  SELECT page, rule_id, row_number() OVER (PARTITION BY page ORDER BY rule_id) AS place
+  FROM address JOIN r ON (domain IS NULL OR host = lower(domain) OR ends_with(host, '.' || lower(domain)))
+    AND (path_prefix IS NULL OR starts_with(path, path_prefix))
+)
+SELECT r.rule_id, r.action, count(m.page) AS n_matched, count(m.page) FILTER (WHERE m.place = 1) AS n_decided
+FROM r LEFT JOIN m USING (rule_id) GROUP BY ALL
+"""
+
 QUERIES = {
+    "run_log_records": RUN_LOG_RECORDS_SQL,
+    "retire_stopped_runs": RETIRE_STOPPED_RUNS_SQL,
+    "url_rule_hits": URL_RULE_HITS_SQL,
     "setup_failure_records": SETUP_FAILURE_RECORDS_SQL,
     "flag_poll_errors": FLAG_POLL_ERRORS_SQL,
     "poll_statuses": POLL_STATUSES_SQL,

@@ -38,6 +38,10 @@ TREE_FILES = "root STRING, rel_path STRING, kind STRING, content STRING"
 
 SCAN_ROOTS = "root STRING, run_order INT"
 
+PAGES = "page_id BIGINT, url STRING, html STRING"
+
+URL_RULES = "rule_id BIGINT, domain STRING, path_prefix STRING, action STRING"
+
 RUN_EVENTS = (
     "workspace_id STRING, item_id STRING, run_id STRING, event_seq BIGINT, "
     "poll_seq BIGINT, pos INT, kind STRING, line STRING, status STRING"
@@ -70,6 +74,8 @@ TABLES = {
     "scheduled_polls": POLLS,
     "tree_files": TREE_FILES,
     "scan_roots": SCAN_ROOTS,
+    "pages": PAGES,
+    "url_rules": URL_RULES,
 }
 
 # Columns that identify one landed row; rows equal on them are copies.

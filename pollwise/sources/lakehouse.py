@@ -57,19 +57,19 @@ def create_layers(spark: SparkSession, location: str | None = None, layers: list
             spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:n)", args={"n": name})
 
 
-def write_layer(df: DataFrame, layer: str, table: str, path: str) -> str:
+def write_layer(df: DataFrame, layer: str, table: str, path: str, partition_by: str | None = None) -> str:
     """Overwrite ``layer.table`` with ``df`` as Parquet files at ``path`` and
     return its name.  Overwriting with the same rows leaves the table unchanged."""
     name = f"{layer}.{table}"
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name, partitionBy=partition_by)
     return name
 
 
-def publish(spark: SparkSession, df: DataFrame, layer: str, table: str, root: str) -> DataFrame:
+def publish(spark: SparkSession, df: DataFrame, layer: str, table: str, root: str, partition_by: str | None = None) -> DataFrame:
     """Create the layers if needed, overwrite ``layer.table`` (files under
     ``root``) with ``df`` and return the table as written."""
     create_layers(spark)
-    name = write_layer(df, layer, table, f"{root}/{layer}/{table}")
+    name = write_layer(df, layer, table, f"{root}/{layer}/{table}", partition_by)
     return spark.table(name)
 
 

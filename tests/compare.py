@@ -17,6 +17,8 @@ TABLES = [
     "setup_steps",
     "tree_files",
     "scan_roots",
+    "pages",
+    "url_rules",
 ]
 
 

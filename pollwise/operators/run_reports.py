@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise import ITEM, RUN
+from pollwise.functions import bodies
 from pollwise.functions.times import seconds_between, utc_day
 from pollwise.operators import scans
-from pollwise.operators.runs import POLL_KEY, RunPlan
+from pollwise.operators.runs import POLL_KEY, RunPlan, at_or_before_stop, snapshot_lines, usable_snapshots, with_stop
 
 LATE_AFTER_MINUTES = 10
 
@@ -327,13 +328,20 @@ def item_failure_streaks(plan: RunPlan, outcomes: DataFrame) -> DataFrame:
 
 
 def repeated_lines_in_snapshot(plan: RunPlan) -> DataFrame:
-    """Lines held at two or more positions of one kept poll's snapshot."""
-    per_poll = (
-        plan.kept_lines()
+    """Lines held at two or more positions of one kept poll's snapshot.
+
+    Only snapshots that hold some line twice go on from the scan. Their lines are counted before the stop is
+    looked up, so that join takes the few repeated lines alone.
+    """
+    values = bodies.log_values("log_body")
+    repeating = plan.flagged.where(F.size(F.array_distinct(values)) < F.size(values))
+    repeated = (
+        snapshot_lines(usable_snapshots(repeating))
         .groupBy(*POLL_KEY, "line")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where("_n >= 2")
     )
+    per_poll = with_stop(repeated, plan.stops).where(at_or_before_stop())
     return per_poll.groupBy(*RUN, "line").agg(
         F.max("_n").alias("max_repeat"), F.count(F.lit(1)).alias("n_polls")
     )

@@ -135,6 +135,11 @@ def at_or_before_stop(poll_seq: str = "poll_seq") -> F.Column:
     return F.col("stop_poll_seq").isNull() | (F.col(poll_seq) <= F.col("stop_poll_seq"))
 
 
+def usable_snapshots(flagged: DataFrame) -> DataFrame:
+    """The log bodies of distinct polls without a log error. Copies are equal, so ``distinct`` keeps one."""
+    return flagged.where(~F.col("log_error") & (F.col("n_values") > 0)).select(*POLL_KEY, "log_error", "log_body").distinct()
+
+
 def snapshot_lines(flagged: DataFrame) -> DataFrame:
     """One row per element of each usable log snapshot, with ``pos`` from 0."""
     return flagged.where(~F.col("log_error")).select(
@@ -143,9 +148,11 @@ def snapshot_lines(flagged: DataFrame) -> DataFrame:
 
 
 def explode_log_lines(polls: DataFrame) -> DataFrame:
-    """Every line of every distinct poll without a log error, before de-duplication."""
-    lines = snapshot_lines(flag_polls(polls)).select(*POLL_KEY, F.col("pos").cast("int"), "line")
-    return lines.dropDuplicates([*POLL_KEY, "pos"])
+    """Every line of every distinct poll without a log error, before de-duplication.
+
+    Copies of a poll are dropped while its lines are still one text, so lines are not shuffled one by one.
+    """
+    return snapshot_lines(usable_snapshots(flag_polls(polls))).select(*POLL_KEY, F.col("pos").cast("int"), "line")
 
 
 # Positions are packed as poll_seq * 2^31 + pos (pos is an INT index), which
@@ -206,11 +213,6 @@ class RunPlan:
         """Distinct polls up to and including their run's stop, with stop columns."""
         return self.facts_with_stop().where(at_or_before_stop())
 
-    def kept_lines(self) -> DataFrame:
-        """Lines of distinct polls kept by the stop, one row per position."""
-        lines = snapshot_lines(self.flagged).dropDuplicates([*POLL_KEY, "pos"])
-        return with_stop(lines, self.stops).where(at_or_before_stop()).select(*POLL_KEY, "pos", "line")
-
     def until_terminal(self) -> DataFrame:
         return self.kept_facts().select(
             *POLL_KEY, F.coalesce(F.col("poll_seq") == F.col("stop_poll_seq"), F.lit(False)).alias("is_stop")

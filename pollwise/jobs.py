@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwise import schemas
-from pollwise.operators import addresses, approx, failures, followers, inventory, run_records, run_reports, runs, sessions, submissions
+from pollwise.operators import addresses, approx, failures, followers, run_records, run_reports, runs, sessions, submissions
 from pollwise.operators.runs import RunPlan
 from pollwise.sources import lakehouse
 from pollwise.sources.tables import read_table
@@ -439,17 +439,3 @@ def retire_stopped_runs(spark: SparkSession, folder: str, keep_days: int = 7) ->
 
 def url_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     return addresses.url_rule_hits(read_table(spark, folder, "pages"), read_table(spark, folder, "url_rules"))
-
-
-# --- inventories ---------------------------------------------------------------
-
-
-def inventory_reports(inv: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "inventory_dir_sizes": inventory.inventory_dir_sizes(inv),
-        "largest_files": inventory.largest_files(inv),
-        "inventory_extension_summary": inventory.inventory_extension_summary(inv),
-        "task_log_attempts": inventory.task_log_attempts(inv),
-    }
-
-

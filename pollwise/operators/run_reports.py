@@ -354,9 +354,13 @@ def line_template(line: F.Column | str) -> F.Column:
 
 
 def template_counts(first_seen: DataFrame) -> DataFrame:
-    """Per template: distinct (run, line) rows, runs and items.  Each stage is
-    a partial aggregate, so a template printed by every run stays cheap."""
-    lines = first_seen.where(F.col("line").isNotNull()).select(*RUN, line_template("line").alias("template"))
+    """Per template: distinct (run, line) rows, runs and items."""
+    return count_templates(first_seen.where(F.col("line").isNotNull()).select(*RUN, line_template("line").alias("template")))
+
+
+def count_templates(lines: DataFrame) -> DataFrame:
+    """Rows, runs and items per template.  Each stage is a partial aggregate,
+    so a template printed by every run stays cheap."""
     per_run = lines.groupBy("template", *RUN).agg(F.count(F.lit(1)).alias("_lines"))
     per_item = per_run.groupBy("template", *ITEM).agg(
         F.sum("_lines").alias("_lines"), F.count(F.lit(1)).alias("_runs")

@@ -190,6 +190,18 @@ def outcome_label() -> F.Column:
     )
 
 
+def outcome_rows(counted: DataFrame) -> DataFrame:
+    """The outcome of each run from its stop columns and ``n_polls``."""
+    errored = F.col("stop_log_error") | F.col("stop_status_error")
+    return counted.select(
+        *RUN,
+        outcome_label().alias("outcome"),
+        F.when(F.col("stop_poll_seq").isNotNull() & ~errored, F.col("stop_status")).alias("terminal_status"),
+        "stop_poll_seq",
+        "n_polls",
+    )
+
+
 class RunPlan:
     """The shared plan of one polls table: flags, stops, facts and lines.
 
@@ -296,14 +308,7 @@ class RunPlan:
                 F.first("stop_status").alias("stop_status"),
             )
         )
-        errored = F.col("stop_log_error") | F.col("stop_status_error")
-        return counted.select(
-            *RUN,
-            outcome_label().alias("outcome"),
-            F.when(F.col("stop_poll_seq").isNotNull() & ~errored, F.col("stop_status")).alias("terminal_status"),
-            "stop_poll_seq",
-            "n_polls",
-        )
+        return outcome_rows(counted)
 
 
 def until_terminal(polls: DataFrame) -> DataFrame:

@@ -6,25 +6,28 @@ default, or everything available now and then stop), and keeps its
 progress in a checkpoint under ``root``.  Results are kept in stores under
 ``root``; the ``read_*`` functions return a job's current result.
 
-Rows are de-duplicated against a bronze store (see ``keyed``), not with
-time-bounded state: copies may land in any later micro-batch or after a
-restart, and late polls are never dropped.
+No micro-batch reads what earlier ones stored. Results per run come from
+summaries that merge in any order (see ``summaries``); jobs that pass rows on
+drop copies with checkpointed state. Neither is bounded in time: copies may land
+in any later micro-batch or after a restart, and late polls are never dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollwise import ITEM, RUN, schemas
-from pollwise.functions.times import utc_hour
-from pollwise.operators import followers, run_reports, runs, sessions
-from pollwise.operators.runs import POLL_KEY, RunPlan
+from pollwise.operators import followers, sessions
+from pollwise.operators.runs import POLL_KEY
 from pollwise.plans.landing import usable
 from pollwise.sources import lakehouse
+from pollwise.sources.store import CompactedStore
+from pollwise.streaming import summaries
 from pollwise.streaming.follower import FOLLOWED, follow_runs
-from pollwise.streaming.keyed import KeyedStore, keyed_recompute, read_appended, read_changes, store_schema, write_changes
 
 DEFAULT_INTERVAL = "10 seconds"
 # A missing poll number is taken as lost once the poll that follows it has
@@ -52,17 +55,25 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, int
     return writer.start()
 
 
-def polls_store(root: str, job: str) -> KeyedStore:
-    """The polls one job has taken in. Jobs number their batches separately, so each has its own store."""
-    return KeyedStore(f"{root}/bronze/polls/{job}", RUN, POLL_KEY)
-
+def _start_summary(
+    spark: SparkSession,
+    rows: DataFrame,
+    root: str,
+    job: str,
+    tables: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
+    available_now: bool,
+    interval: str,
+) -> StreamingQuery:
+    """Append a summary of each micro-batch to the job's tables, given by name as (schema, summary).
 
-def events_store(root: str, job: str) -> KeyedStore:
-    return KeyedStore(f"{root}/bronze/trigger_events/{job}", RUN, ["event_id"])
+    A batch replayed after a failure appends its summary again, which merging undoes.
+    """
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        for table, (schema, summary) in tables.items():
+            CompactedStore(spark, f"{root}/{job}/{table}", schema).add(summary(batch))
 
-def records_store(root: str) -> KeyedStore:
-    return KeyedStore(f"{root}/bronze/log_records", ["invocation_id"], ["record_id"])
+    return _start(rows, handle, f"{root}/checkpoints/{job}", available_now, interval)
 
 
 # --- landing -------------------------------------------------------------------
@@ -76,29 +87,28 @@ def stream_polls_bronze(
     interval: str = DEFAULT_INTERVAL,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Land polls into the bronze store; rows that cannot be keyed go to quarantine."""
-    store = polls_store(root, "landed")
+    """Append each distinct poll to the bronze layer once; rows that cannot be keyed go to quarantine.
+
+    The keys of landed polls are checkpointed state, which holds for copies in any later micro-batch.
+    """
+    polls = stream_polls(spark, source, max_files)
+    good = polls.where(usable()).dropDuplicates(POLL_KEY).withColumn("usable", F.lit(True))
+    bad = stream_polls(spark, source, max_files).where(~usable() | usable().isNull()).withColumn("usable", F.lit(False))
+    return start_stateful(spark, good.unionByName(bad), f"{root}/bronze/polls", f"{root}/checkpoints/polls_bronze", available_now, interval, by=("usable",))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = usable()
-        batch = batch.persist()
-        store.add(batch.where(ok), batch_id)
-        bad = batch.where(~ok | ok.isNull())
-        write_changes(bad, bad.limit(0), [], f"{root}/quarantine/polls", batch_id)
-        batch.unpersist()
 
-    stream = read_stream(spark, source, schemas.POLLS, max_files)
-    return _start(stream, handle, f"{root}/checkpoints/polls_bronze", available_now, interval)
+def read_quarantined_polls(spark: SparkSession, root: str) -> DataFrame:
+    """The landed rows that cannot be keyed."""
+    return spark.read.schema(schemas.POLLS + ", usable boolean").parquet(f"{root}/bronze/polls").where("not usable").drop("usable")
 
 
 def publish_polls_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Expose the bronze store as ``telemetry_bronze.polls_stream`` (files stay in place)."""
+    """Expose the landed polls as the view ``telemetry_bronze.polls_stream``; the files stay in place."""
     lakehouse.create_layers(spark)
     name = f"{lakehouse.BRONZE}.polls_stream"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=polls_store(root, "landed").path, source="parquet")
-    spark.catalog.recoverPartitions(name)
-    return spark.table(name).drop("bucket", "batch_id").dropDuplicates(POLL_KEY)
+    columns = ", ".join(part.split()[0] for part in schemas.POLLS.split(", "))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{root}/bronze/polls` WHERE usable = 'true'")
+    return spark.table(name)
 
 
 # --- follower events -------------------------------------------------------------
@@ -112,28 +122,16 @@ def stream_event_classes(
     interval: str = DEFAULT_INTERVAL,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Classify each follower event once, when it first lands."""
-    store = events_store(root, "event_classes")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        fresh, _ = store.add(batch, batch_id)
-        classified = followers.classify_events(fresh)
-        write_changes(classified, classified.limit(0), [], f"{root}/event_classes", batch_id)
-        batch.unpersist()
-
-    stream = read_stream(spark, source, schemas.TRIGGER_EVENTS, max_files)
-    return _start(stream, handle, f"{root}/checkpoints/event_classes", available_now, interval)
+    """Classify each follower event once, when it first lands. The ids of landed events are checkpointed state."""
+    classified = followers.classify_events(read_stream(spark, source, schemas.TRIGGER_EVENTS, max_files))
+    return start_stateful(spark, classified, f"{root}/event_classes", f"{root}/checkpoints/event_classes", available_now, interval, by=())
 
 
 CLASSIFIED = "event_id bigint, workspace_id string, item_id string, run_id string, label string, line string, status string"
 
 
 def read_event_classes(spark: SparkSession, root: str) -> DataFrame:
-    return read_appended(spark, f"{root}/event_classes", CLASSIFIED).drop("batch_id").distinct()
-
-
-HANDLED = "workspace_id string, item_id string, run_id string, outcome string, decided_event_id bigint, n_log_events bigint, n_lines bigint"
+    return spark.read.schema(CLASSIFIED).parquet(f"{root}/event_classes")
 
 
 def stream_trigger_event_handling(
@@ -145,118 +143,72 @@ def stream_trigger_event_handling(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep each followed run's result current as its events land."""
-    handler = keyed_recompute(events_store(root, "event_handling"), followers.trigger_event_handling, f"{root}/event_handling")
     stream = read_stream(spark, source, schemas.TRIGGER_EVENTS, max_files)
-    return _start(stream, handler, f"{root}/checkpoints/event_handling", available_now, interval)
+    tables = {"events": (summaries.EVENTS, summaries.handled_events)}
+    return _start_summary(spark, stream, root, "event_handling", tables, available_now, interval)
 
 
 def read_trigger_event_handling(spark: SparkSession, root: str) -> DataFrame:
-    return read_changes(spark, f"{root}/event_handling", HANDLED, RUN)
+    """Each run's result from all events landed so far."""
+    return followers.decide_runs(CompactedStore(spark, f"{root}/event_handling/events", summaries.EVENTS).read().distinct())
 
 
 # --- run results ---------------------------------------------------------------
 
-
-def _poll_stream_job(spark, source, root, name, recompute, available_now, interval, max_files) -> StreamingQuery:
-    handler = keyed_recompute(polls_store(root, name), recompute, f"{root}/{name}")
-    stream = read_stream(spark, source, schemas.POLLS, max_files).where(usable())
-    return _start(stream, handler, f"{root}/checkpoints/{name}", available_now, interval)
+POLL_TABLES = {"polls": (summaries.BLOCKS, summaries.poll_blocks)}
+LINE_TABLES = POLL_TABLES | {"lines": (summaries.LINES, summaries.first_lines)}
 
 
-def stream_run_outcomes(spark, source, root, available_now=False, interval=DEFAULT_INTERVAL, max_files=None):
-    """Keep every run's outcome current as its polls land."""
-    return _poll_stream_job(spark, source, root, "run_outcomes", runs.run_outcomes, available_now, interval, max_files)
+def _start_poll_summary(spark, source, root, job, tables, available_now, interval, max_files) -> StreamingQuery:
+    polls = stream_polls(spark, source, max_files).where(usable())
+    return _start_summary(spark, polls, root, job, tables, available_now, interval)
 
 
-def read_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return read_changes(spark, f"{root}/run_outcomes", schemas.RUN_OUTCOMES, RUN)
+def _poll_blocks(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return CompactedStore(spark, f"{root}/{job}/polls", summaries.BLOCKS).read()
 
 
-RUN_SUMMARY = (
-    "workspace_id string, item_id string, run_id string, outcome string, last_poll_seq bigint, "
-    "last_polled_at timestamp, last_status string"
-)
+def stream_run_outcomes(spark, source, root, available_now=False, interval=DEFAULT_INTERVAL, max_files=None):
+    """Keep every run's outcome current as its polls land."""
+    return _start_poll_summary(spark, source, root, "run_outcomes", POLL_TABLES, available_now, interval, max_files)
 
 
-def run_summaries(polls: DataFrame) -> DataFrame:
-    """Per run: outcome and its last poll (number, time and status)."""
-    plan = RunPlan(polls)
-    return plan.outcomes().select(*RUN, "outcome").join(run_reports.last_polls(plan), RUN)
+def read_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.run_outcomes(_poll_blocks(spark, root, "run_outcomes"))
 
 
 def stream_stalled_runs(spark, source, root, available_now=False, interval=DEFAULT_INTERVAL, max_files=None):
-    """Keep per-run summaries current; ``read_stalled_runs`` picks the stalled ones."""
-    return _poll_stream_job(spark, source, root, "run_summaries", run_summaries, available_now, interval, max_files)
+    """Keep each run's stop and last poll current; ``read_stalled_runs`` picks the stalled ones."""
+    return _start_poll_summary(spark, source, root, "stalled_runs", POLL_TABLES, available_now, interval, max_files)
 
 
 def read_stalled_runs(spark: SparkSession, root: str, idle_seconds: int = 3600) -> DataFrame:
     """Runs that never stopped and have been quiet for ``idle_seconds`` before
     the latest poll time seen so far."""
-    summaries = read_changes(spark, f"{root}/run_summaries", RUN_SUMMARY, RUN)
-    end = summaries.select(F.max("last_polled_at")).scalar()
+    last = summaries.run_stops(_poll_blocks(spark, root, "stalled_runs"))
+    end = last.select(F.max("last_polled_at")).scalar()
     cutoff = F.timestamp_micros(F.unix_micros(F.lit(end)) - F.lit(idle_seconds * 1_000_000))
-    return summaries.where(
-        (F.col("outcome") == "running") & (F.col("last_polled_at").isNull() | (F.col("last_polled_at") <= cutoff))
-    ).select(*RUN, "last_poll_seq", "last_polled_at", "last_status")
-
-
-RUN_TEMPLATES = "workspace_id string, item_id string, run_id string, template string, n_lines bigint"
-
-
-def run_templates(polls: DataFrame) -> DataFrame:
-    """Per run and template, the number of the run's first-seen lines."""
-    lines = RunPlan(polls).first_seen.where(F.col("line").isNotNull())
-    return lines.groupBy(*RUN, run_reports.line_template("line").alias("template")).agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
+    quiet = F.col("last_polled_at").isNull() | (F.col("last_polled_at") <= cutoff)
+    return last.where(F.col("stop_poll_seq").isNull() & quiet).select(*RUN, "last_poll_seq", "last_polled_at", "last_status")
 
 
 def stream_line_templates(spark, source, root, available_now=False, interval=DEFAULT_INTERVAL, max_files=None):
-    """Keep per-run template counts current; ``read_line_templates`` sums them."""
-    return _poll_stream_job(spark, source, root, "run_templates", run_templates, available_now, interval, max_files)
+    """Keep the first poll of each run's lines current; ``read_line_templates`` counts them."""
+    return _start_poll_summary(spark, source, root, "line_templates", LINE_TABLES, available_now, interval, max_files)
 
 
 def read_line_templates(spark: SparkSession, root: str) -> DataFrame:
-    per_run = read_changes(spark, f"{root}/run_templates", RUN_TEMPLATES, RUN)
-    per_item = per_run.groupBy("template", *ITEM).agg(F.sum("n_lines").alias("_lines"), F.count(F.lit(1)).alias("_runs"))
-    return per_item.groupBy("template").agg(
-        F.sum("_lines").cast("bigint").alias("n_lines"),
-        F.sum("_runs").cast("bigint").alias("n_runs"),
-        F.count(F.lit(1)).alias("n_items"),
-    )
-
-
-# --- hourly poll counts ----------------------------------------------------------
-
-HOURLY = "window_start timestamp, n_polls bigint, n_log_errors bigint, n_status_errors bigint"
+    lines = CompactedStore(spark, f"{root}/line_templates/lines", summaries.LINES).read()
+    return summaries.line_templates(lines, _poll_blocks(spark, root, "line_templates"))
 
 
 def stream_poll_error_counts(spark, source, root, available_now=False, interval=DEFAULT_INTERVAL, max_files=None):
-    """Count each distinct poll once, in its UTC hour, when it first lands."""
-    store = polls_store(root, "hourly_counts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        fresh, _ = store.add(batch, batch_id)
-        flagged = runs.flag_polls(fresh).where(F.col("polled_at").isNotNull())
-        counts = flagged.groupBy(utc_hour("polled_at").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("n_polls"),
-            F.count_if("log_error").alias("n_log_errors"),
-            F.count_if("status_error").alias("n_status_errors"),
-        )
-        write_changes(counts, counts.limit(0), [], f"{root}/hourly_counts", batch_id)
-        batch.unpersist()
-
-    stream = read_stream(spark, source, schemas.POLLS, max_files).where(usable())
-    return _start(stream, handle, f"{root}/checkpoints/hourly_counts", available_now, interval)
+    """Count each distinct poll once, in its UTC hour."""
+    return _start_poll_summary(spark, source, root, "hourly_counts", POLL_TABLES, available_now, interval, max_files)
 
 
 def read_poll_error_counts(spark: SparkSession, root: str) -> DataFrame:
-    parts = read_appended(spark, f"{root}/hourly_counts", HOURLY)
-    return (
-        parts.groupBy("window_start")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["n_polls", "n_log_errors", "n_status_errors"]])
-    )
+    return summaries.hourly_errors(_poll_blocks(spark, root, "hourly_counts"))
 
 
 # --- session logs ----------------------------------------------------------------
@@ -271,25 +223,17 @@ def stream_session_logs(
     interval: str = DEFAULT_INTERVAL,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Save whole sessions again whenever new records of them land.
+    """Append each distinct record to its session's folder once, tagged with what ``invocations`` says when it lands.
 
-    Each touched invocation's records are re-read from the bronze store,
-    tagged and saved with dynamic partition overwrite, which replaces exactly
-    those sessions: a replayed batch or a record landing twice changes nothing.
+    The ids of landed records are checkpointed state. Give the stream a ``root`` of its own: Spark's readers only
+    see what the stream wrote there, not sessions that ``lakehouse.save_session_logs`` adds.
     """
-    store = records_store(root)
-    resolved = sessions.resolve_invocation_params(invocations)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _, touched = store.add(batch, batch_id)
-        records = store.rows_of(touched, store_schema(batch))
-        tagged = sessions.filter_log_level(sessions.tag_session_logs(records, resolved))
-        lakehouse.save_session_logs(tagged, root)
-        batch.unpersist()
-
-    stream = read_stream(spark, source, schemas.LOG_RECORDS, max_files)
-    return _start(stream, handle, f"{root}/checkpoints/session_logs", available_now, interval)
+    records = read_stream(spark, source, schemas.LOG_RECORDS, max_files)
+    tagged = sessions.filter_log_level(sessions.tag_session_logs(records, sessions.resolve_invocation_params(invocations)))
+    folders = [lakehouse.partition_value(column).alias(name) for column, name in lakehouse.PARTITIONS.items()]
+    saved = tagged.select("*", F.lit(0).cast("bigint").alias("saved_at"), *folders)
+    by = tuple(lakehouse.PARTITIONS.values())
+    return start_stateful(spark, saved, f"{root}/logs", f"{root}/checkpoints/session_logs", available_now, interval, by=by)
 
 
 # --- run events --------------------------------------------------------------------
@@ -374,15 +318,8 @@ def merge_run_outcomes(spark: SparkSession, polls: DataFrame, root: str, batch_n
     """Merge one batch of polls into the run outcomes kept under ``root`` and
     publish the current outcomes to ``telemetry_gold.run_outcomes_merged``.
 
-    Only runs with polls in the batch are recomputed.  Merging a batch again
-    adds no polls and recomputes the same rows, so it changes nothing.
+    Only the batch's polls are read. Merging a batch again changes nothing.
     """
-    store = polls_store(root, "merged_outcomes")
-    good = polls.where(usable())
-    _, touched = store.add(good, batch_no)
-    touched = touched.persist()
-    result = runs.run_outcomes(store.rows_of(touched, store_schema(schemas.POLLS)))
-    write_changes(result, touched, RUN, f"{root}/merged_outcomes", batch_no)
-    touched.unpersist()
-    current = read_changes(spark, f"{root}/merged_outcomes", schemas.RUN_OUTCOMES, RUN)
-    return lakehouse.publish(spark, current, lakehouse.GOLD, "run_outcomes_merged", f"{root}/gold")
+    store = CompactedStore(spark, f"{root}/merged_outcomes", summaries.BLOCKS)
+    store.add(summaries.poll_blocks(polls.where(usable())), str(batch_no))
+    return lakehouse.publish(spark, summaries.run_outcomes(store.read()), lakehouse.GOLD, "run_outcomes_merged", f"{root}/gold")

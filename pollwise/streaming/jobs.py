@@ -14,8 +14,6 @@ in any later micro-batch or after a restart, and late polls are never dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +26,7 @@ from pollwise.sources import lakehouse
 from pollwise.sources.store import CompactedStore
 from pollwise.streaming import summaries
 from pollwise.streaming.follower import FOLLOWED, follow_runs
+from pollwise.streaming.summaries import Summary
 
 DEFAULT_INTERVAL = "10 seconds"
 # A missing poll number is taken as lost once the poll that follows it has
@@ -55,23 +54,27 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, int
     return writer.start()
 
 
+def _summaries(spark: SparkSession, path: str, table: Summary) -> CompactedStore:
+    return CompactedStore(spark, path, table.schema, table.merge)
+
+
 def _start_summary(
     spark: SparkSession,
     rows: DataFrame,
     root: str,
     job: str,
-    tables: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
+    tables: dict[str, Summary],
     available_now: bool,
     interval: str,
 ) -> StreamingQuery:
-    """Append a summary of each micro-batch to the job's tables, given by name as (schema, summary).
+    """Append summaries of each micro-batch to the job's tables.
 
-    A batch replayed after a failure appends its summary again, which merging undoes.
+    A batch replayed after a failure appends its summaries again, which merging undoes.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for table, (schema, summary) in tables.items():
-            CompactedStore(spark, f"{root}/{job}/{table}", schema).add(summary(batch))
+        for name, table in tables.items():
+            _summaries(spark, f"{root}/{job}/{name}", table).add(table.of(batch))
 
     return _start(rows, handle, f"{root}/checkpoints/{job}", available_now, interval)
 
@@ -144,19 +147,18 @@ def stream_trigger_event_handling(
 ) -> StreamingQuery:
     """Keep each followed run's result current as its events land."""
     stream = read_stream(spark, source, schemas.TRIGGER_EVENTS, max_files)
-    tables = {"events": (summaries.EVENTS, summaries.handled_events)}
-    return _start_summary(spark, stream, root, "event_handling", tables, available_now, interval)
+    return _start_summary(spark, stream, root, "event_handling", {"events": summaries.HANDLED}, available_now, interval)
 
 
 def read_trigger_event_handling(spark: SparkSession, root: str) -> DataFrame:
     """Each run's result from all events landed so far."""
-    return followers.decide_runs(CompactedStore(spark, f"{root}/event_handling/events", summaries.EVENTS).read().distinct())
+    return followers.decide_runs(_summaries(spark, f"{root}/event_handling/events", summaries.HANDLED).read().distinct())
 
 
 # --- run results ---------------------------------------------------------------
 
-POLL_TABLES = {"polls": (summaries.BLOCKS, summaries.poll_blocks)}
-LINE_TABLES = POLL_TABLES | {"lines": (summaries.LINES, summaries.first_lines)}
+POLL_TABLES = {"polls": summaries.POLLS}
+LINE_TABLES = POLL_TABLES | {"lines": summaries.FIRST_LINES}
 
 
 def _start_poll_summary(spark, source, root, job, tables, available_now, interval, max_files) -> StreamingQuery:
@@ -165,7 +167,7 @@ def _start_poll_summary(spark, source, root, job, tables, available_now, interva
 
 
 def _poll_blocks(spark: SparkSession, root: str, job: str) -> DataFrame:
-    return CompactedStore(spark, f"{root}/{job}/polls", summaries.BLOCKS).read()
+    return _summaries(spark, f"{root}/{job}/polls", summaries.POLLS).read()
 
 
 def stream_run_outcomes(spark, source, root, available_now=False, interval=DEFAULT_INTERVAL, max_files=None):
@@ -198,7 +200,7 @@ def stream_line_templates(spark, source, root, available_now=False, interval=DEF
 
 
 def read_line_templates(spark: SparkSession, root: str) -> DataFrame:
-    lines = CompactedStore(spark, f"{root}/line_templates/lines", summaries.LINES).read()
+    lines = _summaries(spark, f"{root}/line_templates/lines", summaries.FIRST_LINES).read()
     return summaries.line_templates(lines, _poll_blocks(spark, root, "line_templates"))
 
 
@@ -320,6 +322,6 @@ def merge_run_outcomes(spark: SparkSession, polls: DataFrame, root: str, batch_n
 
     Only the batch's polls are read. Merging a batch again changes nothing.
     """
-    store = CompactedStore(spark, f"{root}/merged_outcomes", summaries.BLOCKS)
+    store = _summaries(spark, f"{root}/merged_outcomes", summaries.POLLS)
     store.add(summaries.poll_blocks(polls.where(usable())), str(batch_no))
     return lakehouse.publish(spark, summaries.run_outcomes(store.read()), lakehouse.GOLD, "run_outcomes_merged", f"{root}/gold")

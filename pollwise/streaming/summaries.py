@@ -8,6 +8,9 @@ Lines are kept as 128-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,16 @@ LINES = f"{_RUN}, template string, line binary, poll_seq bigint"
 EVENTS = f"event_id bigint, {_RUN}, emitted_at timestamp, label string, line binary"
 
 
-def _merged(rows: DataFrame) -> DataFrame:
+class Summary(NamedTuple):
+    """A table of summaries: its schema, the summary of a micro-batch, and how summaries merge."""
+
+    schema: str
+    of: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+
+def merged_blocks(rows: DataFrame) -> DataFrame:
+    """One row per run, 64 poll numbers and hour."""
     return rows.groupBy(*RUN, "block", "window_start").agg(
         *(F.bit_or(bits).alias(bits) for bits in ("polls", "log_errors", "status_errors")),
         F.min("stop").alias("stop"),
@@ -41,7 +53,7 @@ def poll_blocks(polls: DataFrame) -> DataFrame:
     def bit_if(condition: str) -> Column:
         return F.when(F.col(condition), bit).otherwise(F.lit(0).cast("bigint"))
 
-    return _merged(
+    return merged_blocks(
         runs.flag_polls(polls).select(
             *RUN,
             F.expr("poll_seq div 64").alias("block"),
@@ -73,7 +85,7 @@ def run_outcomes(blocks: DataFrame) -> DataFrame:
     upto = F.expr("polls & shiftrightunsigned(-1L, 63 - cast(stop_poll_seq % 64 as int))")
     place = F.expr("block - stop_poll_seq div 64")
     kept = F.when(place > 0, F.lit(0).cast("bigint")).when(place == 0, upto).otherwise(F.col("polls"))
-    counted = _merged(blocks).select(*RUN, "block", "polls").join(run_stops(blocks), RUN)
+    counted = merged_blocks(blocks).select(*RUN, "block", "polls").join(run_stops(blocks), RUN)
     stop = [name for name in counted.columns if name.startswith("stop_")]
     return runs.outcome_rows(counted.groupBy(*RUN, *stop).agg(F.sum(F.bit_count(kept)).alias("n_polls")))
 
@@ -81,7 +93,7 @@ def run_outcomes(blocks: DataFrame) -> DataFrame:
 def hourly_errors(blocks: DataFrame) -> DataFrame:
     """Distinct polls and failed fetches per UTC hour."""
     counts = {"n_polls": "polls", "n_log_errors": "log_errors", "n_status_errors": "status_errors"}
-    timed = _merged(blocks.where("window_start is not null"))
+    timed = merged_blocks(blocks.where("window_start is not null"))
     return timed.groupBy("window_start").agg(*(F.sum(F.bit_count(bits)).alias(name) for name, bits in counts.items()))
 
 
@@ -89,19 +101,28 @@ def _hashed(line: str) -> Column:
     return F.unhex(F.md5(F.col(line))).alias(line)
 
 
+def merged_lines(rows: DataFrame) -> DataFrame:
+    """One row per run and line."""
+    return rows.groupBy(*RUN, "template", "line").agg(F.min("poll_seq").alias("poll_seq"))
+
+
 def first_lines(polls: DataFrame) -> DataFrame:
     """Per run and distinct line, its template and the first poll that shows it."""
     lines = runs.snapshot_lines(runs.flag_polls(polls)).where("line is not null")
     lines = lines.select(*RUN, run_reports.line_template("line").alias("template"), _hashed("line"), "poll_seq")
-    return lines.groupBy(*RUN, "template", "line").agg(F.min("poll_seq").alias("poll_seq"))
+    return merged_lines(lines)
 
 
 def line_templates(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """Lines, runs and items per template, without lines first seen after their run's stop."""
-    first = lines.groupBy(*RUN, "template", "line").agg(F.min("poll_seq").alias("poll_seq"))
-    return run_reports.count_templates(runs.with_stop(first, run_stops(blocks)).where(runs.at_or_before_stop()))
+    return run_reports.count_templates(runs.with_stop(merged_lines(lines), run_stops(blocks)).where(runs.at_or_before_stop()))
 
 
 def handled_events(events: DataFrame) -> DataFrame:
     """Each distinct event's place and label, without its body."""
     return followers.label_events(followers.distinct_events(events)).select("event_id", *RUN, "emitted_at", "label", _hashed("line"))
+
+
+POLLS = Summary(BLOCKS, poll_blocks, merged_blocks)
+FIRST_LINES = Summary(LINES, first_lines, merged_lines)
+HANDLED = Summary(EVENTS, handled_events, DataFrame.distinct)

@@ -11,6 +11,7 @@ from landed import data_dir
 from pollwise import schemas
 from pollwise.operators import followers, run_reports, runs
 from pollwise.plans.landing import usable
+from pollwise.sources.store import CompactedStore
 from pollwise.sources.tables import read_table
 from pollwise.streaming import jobs as streams
 from pollwise.streaming import summaries
@@ -53,6 +54,18 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     assert diff(merged.collect(), runs.run_outcomes(polls).collect()) == ""
 
 
+def test_stored_summaries_stay_as_few_as_their_keys(spark, tmp_path):
+    polls = spark.range(1, 400).selectExpr("'w' workspace_id", "'i' item_id", "concat('r', id % 3) run_id", "id poll_seq")  # made-up polls
+    polls = polls.selectExpr("*", "null request_id", "timestamp_seconds(poll_seq) polled_at", "null ingested_at", "500 log_http", "'' log_body", "null status_http", "'' status_body")
+    kind = summaries.POLLS
+    store = CompactedStore(spark, str(tmp_path / "store"), kind.schema, kind.merge)
+    for _ in range(12):
+        store.add(kind.of(polls))
+    keys = kind.of(polls).count()
+    assert keys == 21 and store.read().count() <= 6 * keys
+    assert summaries.hourly_errors(store.read()).first()[1:] == (399, 399, 0)
+
+
 def test_landing_goes_on_after_a_stop(spark, tmp_path):
     polls = read_table(spark, data_dir("odd"), "polls")
     landing, root = str(tmp_path / "landing"), str(tmp_path / "out")

@@ -32,13 +32,17 @@ def line_signs(line: Column) -> Column:
     """
     said = F.regexp_replace(F.substring_index(line, "\n", 1), r"^\d{4}-\d\d-\d\d[ T][\d:.,]+\s*", "")
     said = F.regexp_replace(said, r"[\w.]*[A-Za-z]_[\w.]*|'[^']*'", "*")
-    kind = F.regexp_replace(said, "[0-9]+", "#")
 
-    def sizes(number: Column, place: Column) -> Column:
-        steps = F.floor(F.log2(number.cast("double") + 1) * STEPS).cast("int")
-        return F.transform(F.sequence(F.lit(0), steps), lambda step: F.concat_ws("|", kind, place, step))
+    def of_kind(kind: Column, numbers: Column) -> Column:
+        def sizes(number: Column, place: Column) -> Column:
+            steps = F.floor(F.log2(number.cast("double") + 1) * STEPS).cast("int")
+            return F.transform(F.sequence(F.lit(0), steps), lambda step: F.concat_ws("|", kind, place, step))
 
-    return F.concat(F.array(kind), F.flatten(F.transform(F.regexp_extract_all(said, F.lit("([0-9]{1,300})")), sizes)))
+        return F.concat(F.array(kind), F.flatten(F.transform(numbers, sizes)))
+
+    # Spark works out an expression inside a lambda for each element anew, so the texts come in as an element themselves.
+    texts = F.transform(F.array(said), lambda text: F.struct(F.regexp_replace(text, "[0-9]+", "#").alias("kind"), F.regexp_extract_all(text, F.lit("([0-9]{1,300})")).alias("numbers")))
+    return F.flatten(F.transform(texts, lambda text: of_kind(text["kind"], text["numbers"])))
 
 
 def early_signs(plan: RunPlan, k: int) -> DataFrame:
@@ -58,8 +62,9 @@ def failure_risk_backtest(polls: DataFrame, cut: datetime, k: int = 10) -> DataF
     known = past.outcomes().where("outcome in ('success', 'failed')")
     learned = early_signs(past, k).join(known.select(*RUN, (F.col("outcome") == "failed").cast("double").alias("label")), RUN)
 
-    plan = RunPlan(polls)
-    starts = run_starts(plan).where(F.col("first_polled_at") >= F.lit(cut))
+    # A run that started at or after the cut has no earlier polls, so each poll is parsed for one of the two plans only.
+    plan = RunPlan(polls.where(F.col("polled_at").isNull() | (F.col("polled_at") >= F.lit(cut))))
+    starts = run_starts(plan).where(F.col("first_polled_at").isNotNull()).join(past.facts.select(*RUN).distinct(), RUN, "left_anti")
     ended = plan.outcomes().where("outcome in ('success', 'failed')").join(starts, RUN)
     runs = ended.select(*RUN, F.col("first_polled_at").alias("started_at"), (F.col("outcome") == "failed").alias("failed"))
     learned = learned.persist()  # a row of hashed signs for each run; lost parts are made again

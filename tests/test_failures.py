@@ -65,3 +65,11 @@ def test_failed_steps_are_saved_with_their_sessions(spark):
     others = [r for r in jobs.save_session_logs(spark, folder).collect() if r.log_session_id in sessions]
     assert found and saved.count() == len(found) + len(others)
     assert {r.message for r in found} <= {r.message for r in saved.where("record_id is null").collect()}
+
+
+def test_line_is_taken_apart_once_for_all_its_numbers(spark):
+    signs = spark.createDataFrame([("read 3 of 100 rows",)], "line string").select(backtest.line_signs(F.col("line")).alias("signs"))
+    assert signs._jdf.queryExecution().analyzed().toString().count("regexp_replace") <= 4  # three, and one in a column's name at most
+    found = signs.first().signs
+    assert found[0] == "read # of # rows"
+    assert found[1:] == [f"read # of # rows|{place}|{step}" for place, steps in ((0, 6), (1, 19)) for step in range(steps + 1)]

@@ -55,7 +55,7 @@ def run_monitor(spark: SparkSession, submissions: DataFrame, polls: DataFrame, r
     bad.write.mode("overwrite").parquet(f"{root}/quarantine/polls")
     bronze = lakehouse.publish(spark, good, lakehouse.BRONZE, "polls", root)
 
-    plan = RunPlan(bronze)
+    plan = RunPlan(bronze, distinct=True)
     events = lakehouse.publish(spark, plan.events(), lakehouse.SILVER, "run_events", root)
     ledger = run_ledger_rows(plan.outcomes(), events, accepted)
     return lakehouse.publish(spark, ledger, lakehouse.GOLD, "run_ledger", root)

@@ -107,10 +107,13 @@ def merged_lines(rows: DataFrame) -> DataFrame:
 
 
 def first_lines(polls: DataFrame) -> DataFrame:
-    """Per run and distinct line, its template and the first poll that shows it."""
+    """Per run and distinct line, its template and the first poll that shows it.
+
+    Neighbouring polls repeat most lines, so templates and hashes are made once the repeats are gone.
+    """
     lines = runs.snapshot_lines(runs.flag_polls(polls)).where("line is not null")
-    lines = lines.select(*RUN, run_reports.line_template("line").alias("template"), _hashed("line"), "poll_seq")
-    return merged_lines(lines)
+    first = lines.groupBy(*RUN, "line").agg(F.min("poll_seq").alias("poll_seq"))
+    return first.select(*RUN, run_reports.line_template("line").alias("template"), _hashed("line"), "poll_seq")
 
 
 def line_templates(lines: DataFrame, blocks: DataFrame) -> DataFrame:

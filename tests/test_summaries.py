@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def test_any_split_merges_to_the_batch_results(spark):
     assert diff(followers.decide_runs(kept).collect(), followers.trigger_event_handling(events).collect()) == ""
 
 
+def test_repeated_lines_are_dropped_before_their_templates_are_made(spark, capsys):
+    summaries.first_lines(read_table(spark, data_dir("sf0.001"), "polls")).explain()
+    plan = capsys.readouterr().out
+    keys = re.findall(r"keys=\[(.*?)\]", plan)
+    assert keys and not any("template" in key for key in keys)
+
+
 def test_runs_that_stop_at_the_edge_of_a_block(spark):
     def poll(run: str, seq: int, status: str):  # made-up polls
         return ("w", "i", run, seq, None, None, None, 200, '{"value":[]}', 200, f'{{"status":"{status}"}}')

@@ -10,6 +10,7 @@ import pytest
 
 from pollwise.operators.inventory import inventory_changes
 from pollwise.plans.landing import land_responses
+from pollwise.sources import store as store_module
 from pollwise.sources.inventory import list_trees, with_digests
 from pollwise.sources.store import CompactedStore
 
@@ -29,6 +30,19 @@ def test_many_loads_keep_to_few_files_and_old_readers_go_on(spark, tmp_path):
     assert unused and not any(part["name"] in path for part in store.parts() for path in unused)
 
 
+def test_large_parts_are_rewritten_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FULL", 64 << 10)
+    monkeypatch.setattr(store_module, "CLASSES", (1 << 10, 8 << 10, 64 << 10))
+    store = CompactedStore(spark, str(tmp_path), "id long")
+    for load in range(15):
+        store.add(spark.range(load * 2500, load * 2500 + 2500).selectExpr("xxhash64(id) id"), str(load))
+        parts = store.parts()
+        assert sum(part["files"] for part in parts) <= 20 + sum(part["bytes"] for part in parts) // (64 << 10)
+    rewritten = [part["files"] for part in parts if len(part["loads"]) > 1]
+    assert rewritten and min(rewritten) > 1
+    assert store.read().distinct().count() == store.read().count() == 15 * 2500
+
+
 def test_an_interrupted_rewrite_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     store = CompactedStore(spark, str(tmp_path), "id long")
     for load in range(5):

@@ -74,6 +74,23 @@ def test_polls_out_of_order_and_twice(feed):
     assert feed.events() == [("a", 1, "y"), ("a", 2, "x"), ("a", 3, None), ("a", 4, "Cancelled")]
 
 
+def test_held_polls_are_kept_together_until_they_can_go_on(feed):
+    feed.land(*(("a", seq, [f"line {seq - 1}", f"line {seq}"], "InProgress") for seq in range(2, 30)))
+    feed.run(wait=3600)
+    feed.land(("a", 29, ["line 28", "line 29"], "InProgress"), ("a", 31, ["line 31 \u00e9\U0001f600\n\"'"], "Completed"))
+    feed.run(wait=3600)
+    state = feed.spark.read.format("statestore").option("path", f"{feed.root}/checkpoints/run_events")
+    assert feed.events() == []
+    assert state.option("stateVarName", "held").load().count() == 2  # one for each micro-batch
+    feed.land(("a", 1, ["line 1"], "InProgress"))
+    feed.run(wait=3600)
+    followed = [("a", n, f"line {n}") for n in range(1, 30)]
+    assert feed.events() == followed
+    feed.land(("b", 1, [], "InProgress"))
+    feed.run(wait=0)
+    assert feed.events() == [*followed, ("a", 30, "line 31 \u00e9\U0001f600\n\"'"), ("a", 31, "Completed")]
+
+
 def test_a_gap_is_freed_while_nothing_lands(feed):
     feed.land(("a", 1, ["x"], "InProgress"), ("a", 3, ["z"], "InProgress"))
     query = streams.stream_run_events(feed.spark, feed.source, feed.root, interval="1 second", gap_wait_seconds=3)
